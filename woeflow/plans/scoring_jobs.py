@@ -350,3 +350,16 @@ def monthly_stability_report_job(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("period_bad_rate").alias("month_bad_rate"), "psi").orderBy(
         "var_name", "month", "clus_num")
 
+
+
+def ks_from_predictions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Decile gains table of any prediction column against outcomes: here
+    the cash-loan app interest score of cleaned profiles against the sample
+    label."""
+    from woeflow.plans.assembly_jobs import clean_profiles
+    prediction = "ONL_app_hoby_cash_loan_N"
+    rows = clean_profiles(Workspace(spark, folder)).where(
+        F.col("label").isNotNull() & F.col(prediction).isNotNull())
+    b = E.score_buckets(rows, prediction, 10,
+                        [F.col("input_key").asc(), F.col("recall_date").asc()])
+    return E.gains_table(b, "label").orderBy("bucket")
