@@ -14,7 +14,7 @@ def _norm(v):
     if isinstance(v, float):
         return v
     if isinstance(v, int):
-        return float(v)
+        return v
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
@@ -33,7 +33,9 @@ def _key(row):
             if math.isnan(v):
                 out.append((1, "nan"))
             else:
-                out.append((2, f"{v:.6g}" if math.isfinite(v) else str(v)))
+                out.append((2, float(f"{v:.8g}") if math.isfinite(v) else v))
+        elif isinstance(v, int) and not isinstance(v, bool):
+            out.append((2, v))
         else:
             out.append((3, repr(v)))
     return out
@@ -42,6 +44,10 @@ def _key(row):
 def _same(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, int) and not isinstance(a, bool):
+        a = float(a)
+    if isinstance(b, int) and not isinstance(b, bool):
+        b = float(b)
     if isinstance(a, float) and isinstance(b, float):
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
