@@ -6,9 +6,12 @@ each range partition computes its own running sums, and each partition adds
 the totals of the partitions before it (a table of at most
 partitions + groups rows, broadcast back).
 
-Both branches read the same range exchange, which Spark plans once and
-reuses; the range bounds come from a seeded sample, so a recomputation after
-a lost executor reproduces the same partitions.
+Range bounds come from a sample of the rows, and the order in which shuffled
+rows arrive is not fixed, so two evaluations can disagree on partition
+boundaries. The tagged rows are therefore materialised once with a reliable
+``checkpoint`` (in the shared checkpoint folder) before the per-partition
+sums and the partition totals are derived from them; a lost executor then
+re-reads the same partitions instead of recomputing different ones.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from woeflow.session import checkpoint_root
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     cond = [left[k].eqNullSafe(right[k]) for k in keys]
@@ -34,8 +39,9 @@ def running_sums(df: DataFrame, by: list[str], order: list[Column],
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.select("*", *[m.alias(f"_m_{name}") for name, m in measures.items()])
+    checkpoint_root(spark)
     ranged = base.repartitionByRange(n, *[F.col(b) for b in by], *order)
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
+    ranged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
     within_w = (Window.partitionBy("_part", *by).orderBy(*order)
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
