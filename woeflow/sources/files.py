@@ -29,7 +29,8 @@ def read_delimited(spark: SparkSession, paths: dict[str, str], schema: T.StructT
     frames = []
     for tag, path in paths.items():
         raw = (spark.read.option("header", str(header).lower()).option("sep", sep)
-               .option("mode", "PERMISSIVE").option("nullValue", "").option("emptyValue", "")
+               .option("mode", "PERMISSIVE").option("nullValue", "")
+               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
                .schema(text_schema).csv(path))
         frames.append(raw.withColumn("_tag", F.lit(tag)))
     raw = frames[0]
@@ -70,7 +71,8 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
 def export_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
     """Export as delimited text without header, NULL as an empty field."""
     (df.write.mode("overwrite").option("sep", sep).option("header", "false")
-     .option("nullValue", "").option("emptyValue", "").csv(path))
+     .option("nullValue", "").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_export(spark: SparkSession, path: str, schema: str, sep: str = "\t") -> DataFrame:
