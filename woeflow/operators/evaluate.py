@@ -27,8 +27,9 @@ def score_rows(df: DataFrame, coefficients: dict[str, float], intercept_term: st
                keep: list[str] | None = None) -> DataFrame:
     """log_odds = intercept + sum(coef * feature), a NULL feature adding 0;
     prob = 1 / (1 + exp(-log_odds)). Terms other than the intercept name
-    columns of ``df``."""
-    terms = [t for t in coefficients if t != intercept_term]
+    columns of ``df``. Terms are added in name order, so the same
+    coefficients give bit-identical scores however they were loaded."""
+    terms = sorted(t for t in coefficients if t != intercept_term)
     log_odds = F.lit(float(coefficients.get(intercept_term, 0.0)))
     for t in terms:
         log_odds = log_odds + F.coalesce(F.col(t) * F.lit(float(coefficients[t])), F.lit(0.0))
