@@ -89,8 +89,10 @@ def _merged_iv(pb, pg, i):
     return (b - g) * math.log(b / g) / 100
 
 
+@pytest.mark.parametrize("local_limit", [B.LOCAL_HISTOGRAM_LIMIT, 0])
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_auto_bin_matches_reference(spark, scale):
+def test_auto_bin_matches_reference(spark, scale, local_limit, monkeypatch):
+    monkeypatch.setattr(B, "LOCAL_HISTOGRAM_LIMIT", local_limit)
     variables = ["debt_income_pct", "inquiries_3m", "balance", "max_cpd", "util_ratio"]
     pdf = train_pdf(spark, scale, variables)
     ws = Workspace(spark, sf_dir(scale))
@@ -206,3 +208,22 @@ def test_vif_matches_least_squares(spark):
         rss = np.sum((X[:, j] - others @ beta) ** 2)
         r2 = 1 - rss / np.sum(X[:, j] ** 2)
         assert vifs[name] == pytest.approx(1 / (1 - r2), rel=1e-6)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_grid_size_rule_matches_numpy_uniqueness(seed):
+    rng = np.random.default_rng(seed)
+    # Made-up values: a few very heavy ties among many distinct values.
+    heavy_values = rng.choice([0.0, 1.0, 5.0, 9.0], size=rng.integers(200, 3000))
+    values = np.sort(np.concatenate([heavy_values, rng.normal(size=rng.integers(600, 1500))]))
+    n = len(values)
+    uniq, counts = np.unique(values, return_counts=True)
+    starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
+    heavy = [(int(s), int(s + c - 1)) for s, c in zip(starts, counts) if c - 1 >= (n - 1) // 50]
+    expected = 1
+    for b in range(50, 0, -1):
+        edges = np.quantile(values, [k / b for k in range(b + 1)])
+        if len(np.unique(edges)) == len(edges):
+            expected = b
+            break
+    assert B.largest_unique_grid(n, heavy, 50) == expected

@@ -110,3 +110,4 @@ def exact_quantiles(hist: DataFrame, by: list[str], value: str, count: str,
     q = F.when(a == b, a).otherwise(q)
     keep = [] if single else by
     return out.select(*keep, "qid", "p", q.alias("quantile"))
+

@@ -1,7 +1,9 @@
 """Greedy adjacent-bin merging on small per-variable pre-bin tables.
 
-Pure numpy/pandas: it runs inside ``applyInPandas`` on at most a few hundred
-pre-bins of one variable, after Spark has reduced the raw rows to counts.
+Pure numpy/pandas: it runs inside ``applyInPandas`` on one variable's
+pre-bins (at most a few hundred) or value histogram (at most a checked,
+bounded number of distinct values), after Spark has reduced the raw rows to
+counts.
 The module is shipped to Python workers by value, so workers need no
 installed copy of the package.
 """
@@ -102,6 +104,48 @@ def greedy_merge(uppers, totals, bads, tol=100.0, min_pct=5.0, min_bins=2, max_b
     return uppers, totals, bads
 
 
+def histogram_quantiles(values: np.ndarray, counts: np.ndarray, probs) -> np.ndarray:
+    """Linearly interpolated quantiles at positions p * (n - 1) of the sorted
+    values a histogram describes (numpy's linear method, exact formula)."""
+    cum = np.cumsum(counts)
+    n = int(cum[-1])
+    pos = np.asarray(probs, dtype=float) * (n - 1)
+    lo = np.floor(pos).astype(np.int64)
+    hi = np.minimum(lo + 1, n - 1)
+    a = values[np.searchsorted(cum, lo, side="right")]
+    b = values[np.searchsorted(cum, hi, side="right")]
+    t = pos - lo
+    diff = b - a
+    out = np.where(t < 0.5, a + diff * t, b - diff * (1 - t))
+    return np.where(a == b, a, out)
+
+
+def quantile_grid_prebins(values, totals, bads, init_bins: int = 50):
+    """Equal-frequency pre-bins from a value histogram: the largest grid of
+    at most ``init_bins`` bins whose interpolated edges are unique, right-
+    closed with the lowest edge included, empty bins dropped. Returns
+    ``(upper_edges, totals, bads)``."""
+    values = np.asarray(values, dtype=float)
+    totals = np.asarray(totals, dtype=float)
+    bads = np.asarray(bads, dtype=float)
+    order = np.argsort(values, kind="mergesort")
+    values, totals, bads = values[order], totals[order], bads[order]
+    edges = histogram_quantiles(values, totals, [0.0, 1.0])
+    for b in range(init_bins, 0, -1):
+        edges = histogram_quantiles(values, totals, [k / b for k in range(b + 1)])
+        if len(np.unique(edges)) == len(edges):
+            break
+    idx = np.maximum(np.searchsorted(edges, values, side="left"), 1)
+    uppers, tots, bs = [], [], []
+    for i in range(1, len(edges)):
+        sel = idx == i
+        if sel.any():
+            uppers.append(float(edges[i]))
+            tots.append(float(totals[sel].sum()))
+            bs.append(float(bads[sel].sum()))
+    return uppers, tots, bs
+
+
 def merge_group(params: dict):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("upper", kind="mergesort")
@@ -109,8 +153,11 @@ def merge_group(params: dict):
         values = pdf["upper"].tolist()
         tots = pdf["total"].astype(float).tolist()
         bads = pdf["bad"].astype(float).tolist()
-        if (pdf["kind"] == "distinct").all():
+        kind = pdf["kind"].iloc[0]
+        if kind == "distinct":
             values, tots, bads = fold_one_class_values(values, tots, bads)
+        elif kind == "histogram":
+            values, tots, bads = quantile_grid_prebins(values, tots, bads, params["init_bins"])
         ups, tots, bads = greedy_merge(values, tots, bads, params["tol"], params["min_pct"],
                                        params["min_bins"], params["max_bins"])
         k = len(ups)

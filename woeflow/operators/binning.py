@@ -13,6 +13,8 @@ Rows with a NULL target never count when fitting bins.
 
 from __future__ import annotations
 
+import math
+
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,10 @@ from woeflow.session import checkpoint_root
 AUTO_BIN_DEFAULTS = dict(tol=100.0, min_pct=5.0, min_bins=2, max_bins=10, init_bins=50)
 # From this many distinct values, automatic binning starts from quantile bins.
 DISTINCT_PREBIN_LIMIT = 500
+# Up to this many distinct values, a variable's value histogram (a few MB)
+# is pre-binned inside its merge task; beyond it, quantile edges come from
+# the distributed order-statistic lookup.
+LOCAL_HISTOGRAM_LIMIT = 200_000
 
 
 def labelled(df: DataFrame, target: str) -> DataFrame:
@@ -265,11 +271,6 @@ def class_quantile(df: DataFrame, variable: str, target: str, bins: int = 10) ->
     return stats.select("clus_num", "lbound", "ubound", *STAT_COLUMNS).orderBy("clus_num")
 
 
-_PREBIN_SCHEMA = T.StructType([
-    T.StructField("var_name", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("upper", T.DoubleType()), T.StructField("total", T.LongType()),
-    T.StructField("bad", T.LongType()),
-])
 _MERGED_SCHEMA = T.StructType([
     T.StructField("var_name", T.StringType()), T.StructField("clus_num", T.IntegerType()),
     T.StructField("lbound", T.DoubleType()), T.StructField("ubound", T.DoubleType()),
@@ -279,7 +280,7 @@ _MERGED_SCHEMA = T.StructType([
 
 def auto_bin_many(df: DataFrame, variables: list[str], target: str, tol: float = 100.0,
                   min_pct: float = 5.0, min_bins: int = 2, max_bins: int = 10,
-                  init_bins: int = 50, checkpoint: bool = True) -> DataFrame:
+                  init_bins: int = 50) -> DataFrame:
     """Supervised binning of many numeric variables in one pass.
 
     Per variable, over labelled non-NULL rows: start from distinct-value bins
@@ -294,53 +295,46 @@ def auto_bin_many(df: DataFrame, variables: list[str], target: str, tol: float =
     500 per variable) reach a Python worker, grouped by variable.
 
     Returns ``var_name, clus_num, lbound, ubound, is_missing, bucket`` and
-    the bin statistics.
+    the bin statistics, materialised with ``checkpoint`` (the bin table is
+    small; the cached histogram is released before returning).
     """
     spark = df.sparkSession
-    if checkpoint:
-        checkpoint_root(spark)
+    checkpoint_root(spark)
     rows = labelled(df, target).select(F.col(target).cast("long").alias("_y"),
                                        *[F.col(v).cast("double").alias(v) for v in variables])
     long = rows.unpivot(["_y"], variables, "var_name", "value")
-    missing = (long.where(F.col("value").isNull()).groupBy("var_name").agg(*_counts(None)))
-    hist = (long.where(F.col("value").isNotNull()).groupBy("var_name", "value")
-            .agg(*_counts(None))).persist()
+    # One aggregate for everything: NULL values form their own histogram row.
+    hist_all = long.groupBy("var_name", "value").agg(*_counts(None)).persist()
     try:
-        ndistinct = hist.groupBy("var_name").agg(F.count(F.lit(1)).alias("_d"))
-        dist = ndistinct.where(F.col("_d") < DISTINCT_PREBIN_LIMIT).select("var_name")
-        many = ndistinct.where(F.col("_d") >= DISTINCT_PREBIN_LIMIT).select("var_name")
-
-        small = (hist.join(F.broadcast(dist), "var_name")
-                 .select("var_name", F.lit("distinct").alias("kind"),
-                         F.col("value").alias("upper"), "total", "bad"))
-
-        big_hist = hist.join(F.broadcast(many), "var_name")
-        # Every candidate grid at once; b = 1 (minimum to maximum) always works.
-        grid = [(b * 1000 + k, b, k / b) for b in range(1, init_bins + 1) for k in range(b + 1)]
-        probs = spark.createDataFrame(grid, "qid int, b int, p double")
-        quant = exact_quantiles(big_hist, ["var_name"], "value", "total", probs.drop("b"))
-        quant = quant.withColumn("b", (F.col("qid") / 1000).cast("int"))
-        unique_b = (quant.groupBy("var_name", "b")
-                    .agg(F.count_distinct("quantile").alias("_u"))
-                    .where(F.col("_u") == F.col("b") + 1)
-                    .groupBy("var_name").agg(F.max("b").alias("b")))
-        edges = quant.join(unique_b, ["var_name", "b"]).select(
-            "var_name", (F.col("qid") % 1000).alias("k"), F.col("quantile").alias("edge"))
-        w = Window.partitionBy("var_name").orderBy("k")
-        intervals = (edges.withColumn("lo", F.lag("edge").over(w)).where(F.col("k") > 0)
-                     .withColumn("lo", F.when(F.col("k") == 1, F.lit(-INF)).otherwise(F.col("lo"))))
-        intervals = intervals.select(F.col("var_name").alias("_ivar"), "lo", "edge")
-        cond = ((F.col("var_name") == F.col("_ivar"))
-                & (F.col("value") > F.col("lo")) & (F.col("value") <= F.col("edge")))
-        big = (big_hist.join(F.broadcast(intervals), cond, "inner")
-               .groupBy("var_name", "edge")
-               .agg(F.sum("total").cast("long").alias("total"), F.sum("bad").cast("long").alias("bad"))
-               .select("var_name", F.lit("quantile").alias("kind"),
-                       F.col("edge").alias("upper"), "total", "bad"))
-
-        params = dict(tol=tol, min_pct=min_pct, min_bins=min_bins, max_bins=max_bins)
-        merged = small.unionByName(big).groupBy("var_name").applyInPandas(
-            merge_group(params), _MERGED_SCHEMA)
+        hist = hist_all.where(F.col("value").isNotNull())
+        missing = hist_all.where(F.col("value").isNull()).select("var_name", "total", "bad")
+        distinct_counts = {r["var_name"]: r["_d"] for r in
+                           hist.groupBy("var_name").agg(F.count(F.lit(1)).alias("_d")).collect()}
+        few = [v for v, d in distinct_counts.items() if d < DISTINCT_PREBIN_LIMIT]
+        many = [v for v, d in distinct_counts.items() if d >= DISTINCT_PREBIN_LIMIT]
+
+        prebins = []
+        if few:
+            prebins.append(hist.where(F.col("var_name").isin(few)).select(
+                "var_name", F.lit("distinct").alias("kind"), F.col("value").alias("upper"),
+                "total", "bad"))
+        local = [v for v in many if distinct_counts[v] <= LOCAL_HISTOGRAM_LIMIT]
+        wide = [v for v in many if distinct_counts[v] > LOCAL_HISTOGRAM_LIMIT]
+        if local:
+            prebins.append(hist.where(F.col("var_name").isin(local)).select(
+                "var_name", F.lit("histogram").alias("kind"), F.col("value").alias("upper"),
+                "total", "bad"))
+        if wide:
+            prebins.append(quantile_prebins(hist.where(F.col("var_name").isin(wide)), init_bins))
+        if not prebins:
+            return spark.createDataFrame([], AUTO_BIN_SCHEMA)
+        pre = prebins[0]
+        for extra in prebins[1:]:
+            pre = pre.unionByName(extra)
+
+        params = dict(tol=tol, min_pct=min_pct, min_bins=min_bins, max_bins=max_bins,
+                      init_bins=init_bins)
+        merged = pre.groupBy("var_name").applyInPandas(merge_group(params), _MERGED_SCHEMA)
         null_bins = (missing.join(merged.groupBy("var_name").agg(F.max("clus_num").alias("_k")),
                                   "var_name")
                      .select("var_name", (F.col("_k") + 1).cast("int").alias("clus_num"),
@@ -353,12 +347,87 @@ def auto_bin_many(df: DataFrame, variables: list[str], target: str, tol: float =
             F.lit("("), edge_text("lbound"), F.lit(", "), edge_text("ubound"), F.lit("]")))
         out = stats.select("var_name", "clus_num", "lbound", "ubound", "is_missing",
                            bucket.alias("bucket"), *STAT_COLUMNS)
-        if checkpoint:
-            out = out.checkpoint(eager=True)
-        return out
+        return out.checkpoint(eager=True)
     finally:
-        if checkpoint:
-            hist.unpersist()
+        hist_all.unpersist()
+
+
+AUTO_BIN_SCHEMA = ("var_name string, clus_num int, lbound double, ubound double, "
+                   "is_missing boolean, bucket string, total bigint, bad bigint, good bigint, "
+                   "pct_total double, pct_bad double, pct_good double, bad_rate double, "
+                   "woe double, iv double")
+
+
+def largest_unique_grid(n: int, heavy: list[tuple[int, int]], init_bins: int) -> int:
+    """Largest b <= init_bins whose interpolated quantile edges at k/b,
+    k = 0..b, are all distinct, for n values.
+
+    The interpolated quantile at position p * (n - 1) is constant exactly
+    where both neighbouring order statistics fall in one block of equal
+    values, so two consecutive edges coincide only when one block
+    ``(first, last)`` of order statistics holds both positions. Only blocks
+    spanning at least (n - 1) / init_bins positions can, so ``heavy`` lists
+    just those. b = 1 (minimum to maximum) is unique whenever the values are
+    not all equal.
+    """
+    for b in range(init_bins, 1, -1):
+        positions = [(k / b) * (n - 1) for k in range(b + 1)]
+        block = []
+        for pos in positions:
+            lo, hi = math.floor(pos), math.ceil(pos)
+            block.append(next((i for i, (f, last) in enumerate(heavy) if f <= lo and hi <= last),
+                              None))
+        if all(a is None or a != c for a, c in zip(block, block[1:])):
+            return b
+    return 1
+
+
+def quantile_prebins(hist: DataFrame, init_bins: int) -> DataFrame:
+    """Equal-frequency pre-bins of each variable's value histogram on the
+    largest grid of at most ``init_bins`` bins with unique interpolated
+    edges, lowest edge included, empty bins dropped.
+
+    The grid size comes from the few heavy values (see
+    ``largest_unique_grid``), found with one filter and a bounded join;
+    only the chosen grid's quantiles are computed. Returns
+    ``(var_name, kind, upper, total, bad)`` per non-empty pre-bin.
+    """
+    spark = hist.sparkSession
+    sizes = hist.groupBy("var_name").agg(F.sum("total").cast("long").alias("_n"))
+    heavy = (hist.join(F.broadcast(sizes), "var_name")
+             .where(F.col("total") - 1 >= F.floor((F.col("_n") - 1) / F.lit(init_bins)))
+             .select(F.col("var_name").alias("_hv"), F.col("value").alias("_hval"),
+                     F.col("total").alias("_htotal")))
+    others = hist.select("var_name", "value", F.col("total").alias("_t"))
+    below = (F.broadcast(heavy).join(others, (F.col("var_name") == F.col("_hv"))
+                                     & (F.col("value") < F.col("_hval")), "left")
+             .groupBy("_hv", "_hval", "_htotal")
+             .agg(F.coalesce(F.sum("_t"), F.lit(0)).cast("long").alias("_before")))
+    blocks: dict[str, list[tuple[int, int]]] = {}
+    sizes_by_var: dict[str, int] = {}
+    for r in below.collect():
+        blocks.setdefault(r["_hv"], []).append(
+            (int(r["_before"]), int(r["_before"]) + int(r["_htotal"]) - 1))
+    for r in sizes.collect():
+        sizes_by_var[r["var_name"]] = int(r["_n"])
+    grid_rows = []
+    for v, n in sizes_by_var.items():
+        b = largest_unique_grid(n, sorted(blocks.get(v, [])), init_bins)
+        grid_rows += [(v, k, k / b) for k in range(b + 1)]
+    probs = spark.createDataFrame(grid_rows, "var_name string, qid int, p double")
+    quant = exact_quantiles(hist, ["var_name"], "value", "total", probs)
+    edges = quant.select("var_name", F.col("qid").alias("k"), F.col("quantile").alias("edge"))
+    w = Window.partitionBy("var_name").orderBy("k")
+    intervals = (edges.withColumn("lo", F.lag("edge").over(w)).where(F.col("k") > 0)
+                 .withColumn("lo", F.when(F.col("k") == 1, F.lit(-INF)).otherwise(F.col("lo"))))
+    intervals = intervals.select(F.col("var_name").alias("_ivar"), "lo", "edge")
+    cond = ((F.col("var_name") == F.col("_ivar"))
+            & (F.col("value") > F.col("lo")) & (F.col("value") <= F.col("edge")))
+    return (hist.join(F.broadcast(intervals), cond, "inner")
+            .groupBy("var_name", "edge")
+            .agg(F.sum("total").cast("long").alias("total"), F.sum("bad").cast("long").alias("bad"))
+            .select("var_name", F.lit("quantile").alias("kind"), F.col("edge").alias("upper"),
+                    "total", "bad"))
 
 
 def edge_text(c):

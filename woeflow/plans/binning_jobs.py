@@ -152,7 +152,7 @@ def autobin_training_set_job(spark: SparkSession, folder: str) -> DataFrame:
         cat_bins = spark.read.parquet(f"{out_dir}/categorical_bins")
         summaries.append(_bin_summary(cat_bins, "CAT"))
     if nums:
-        num_bins = B.auto_bin_many(rows, nums, TARGET, **B.AUTO_BIN_DEFAULTS, checkpoint=False)
+        num_bins = B.auto_bin_many(rows, nums, TARGET, **B.AUTO_BIN_DEFAULTS)
         num_bins.write.mode("overwrite").parquet(f"{out_dir}/numeric_bins")
         num_bins = spark.read.parquet(f"{out_dir}/numeric_bins")
         summaries.append(_bin_summary(num_bins, "NUM"))
