@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from woeflow.functions.ordering import running_sums
 
@@ -111,3 +112,56 @@ def exact_quantiles(hist: DataFrame, by: list[str], value: str, count: str,
     keep = [] if single else by
     return out.select(*keep, "qid", "p", q.alias("quantile"))
 
+
+
+# Up to this many distinct values, a group's histogram is small enough (a few
+# MB) to compute its quantiles inside one grouped task.
+LOCAL_HISTOGRAM_LIMIT = 200_000
+
+
+def interpolated_quantiles(hist: DataFrame, by: list[str], value: str, count: str,
+                           probs: list[float]) -> DataFrame:
+    """The same probabilities' interpolated quantiles for every group of a
+    histogram. Groups whose distinct-value count (checked first) is at most
+    ``LOCAL_HISTOGRAM_LIMIT`` are computed in one grouped pandas task each;
+    larger groups use the distributed order-statistic lookup. Returns
+    ``by + [qid, p, quantile]``."""
+    from woeflow.operators.bin_merge import histogram_quantiles
+
+    spark = hist.sparkSession
+    single = not by
+    if single:
+        hist = hist.withColumn("_grp", F.lit(0))
+        by = ["_grp"]
+    sizes = hist.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).collect()
+    small = [tuple(r[b] for b in by) for r in sizes if r["_d"] <= LOCAL_HISTOGRAM_LIMIT]
+    large = [tuple(r[b] for b in by) for r in sizes if r["_d"] > LOCAL_HISTOGRAM_LIMIT]
+    probs = [float(p) for p in probs]
+    parts = []
+    if small:
+        schema = (hist.select(*by).schema.add("qid", T.IntegerType())
+                  .add("p", T.DoubleType()).add("quantile", T.DoubleType()))
+
+        def run(pdf):
+            import pandas as pd
+            pdf = pdf.sort_values(value, kind="mergesort")
+            q = histogram_quantiles(pdf[value].to_numpy(dtype=float),
+                                    pdf[count].to_numpy(dtype=float), probs)
+            out = pd.DataFrame({b: [pdf[b].iloc[0]] * len(probs) for b in by})
+            out["qid"] = range(len(probs))
+            out["p"] = probs
+            out["quantile"] = q
+            return out
+
+        keys = spark.createDataFrame(small, hist.select(*by).schema)
+        rows = hist.join(F.broadcast(keys), by, "left_semi") if not single else hist
+        parts.append(rows.select(*by, value, count).groupBy(*by).applyInPandas(run, schema))
+    if large:
+        keys = spark.createDataFrame(large, hist.select(*by).schema)
+        table = spark.createDataFrame(list(enumerate(probs)), "qid int, p double")
+        parts.append(exact_quantiles(hist.join(F.broadcast(keys), by, "left_semi"), by, value,
+                                     count, table))
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out.drop("_grp") if single else out

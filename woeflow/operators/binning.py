@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from woeflow.functions.columns import INF, STAT_COLUMNS, safe_ratio, with_bin_statistics
 from woeflow.functions.ordering import running_sums
-from woeflow.functions.quantiles import exact_quantiles
+from woeflow.functions.quantiles import (LOCAL_HISTOGRAM_LIMIT, exact_quantiles,
+                                         interpolated_quantiles)
 from woeflow.operators.bin_merge import merge_group
 from woeflow.session import checkpoint_root
 
@@ -30,10 +31,9 @@ from woeflow.session import checkpoint_root
 AUTO_BIN_DEFAULTS = dict(tol=100.0, min_pct=5.0, min_bins=2, max_bins=10, init_bins=50)
 # From this many distinct values, automatic binning starts from quantile bins.
 DISTINCT_PREBIN_LIMIT = 500
-# Up to this many distinct values, a variable's value histogram (a few MB)
-# is pre-binned inside its merge task; beyond it, quantile edges come from
-# the distributed order-statistic lookup.
-LOCAL_HISTOGRAM_LIMIT = 200_000
+# Up to LOCAL_HISTOGRAM_LIMIT distinct values, a variable's value histogram
+# (a few MB) is pre-binned inside its merge task; beyond it, quantile edges
+# come from the distributed order-statistic lookup.
 
 
 def labelled(df: DataFrame, target: str) -> DataFrame:
@@ -251,9 +251,9 @@ def class_quantile(df: DataFrame, variable: str, target: str, bins: int = 10) ->
     """
     spark = df.sparkSession
     hist = value_histogram(df, [variable], target)
-    probs = spark.createDataFrame([(k, k / bins) for k in range(bins + 1)], "qid int, p double")
-    q = exact_quantiles(hist.drop("var_name"), [], "value", "total", probs)
-    edges = [r["quantile"] for r in q.orderBy("qid").collect()]
+    q = interpolated_quantiles(hist.drop("var_name"), [], "value", "total",
+                               [k / bins for k in range(bins + 1)])
+    edges = [r["quantile"] for r in sorted(q.collect(), key=lambda r: r["qid"])]
     if len(edges) != bins + 1:
         raise ValueError(f"{variable}: no non-missing values to bin")
     if len(set(edges)) != len(edges):

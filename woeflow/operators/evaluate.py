@@ -15,14 +15,6 @@ from woeflow.functions.columns import INF, bucket_from_rank, safe_ratio, sigmoid
 from woeflow.functions.ordering import row_numbers, running_sums
 
 
-def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row table of totals to every row (broadcast on a constant
-    key)."""
-    return (df.withColumn("_one", F.lit(1))
-              .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-              .drop("_one"))
-
-
 def score_rows(df: DataFrame, coefficients: dict[str, float], intercept_term: str = "intercept",
                keep: list[str] | None = None) -> DataFrame:
     """log_odds = intercept + sum(coef * feature), a NULL feature adding 0;
@@ -46,10 +38,9 @@ def model_coefficients(model_terms: DataFrame, model_id: str) -> dict[str, float
 def score_buckets(df: DataFrame, score: str, bins: int, tie_break: list[Column]) -> DataFrame:
     """Rank rows 1..n by descending score (then ``tie_break``) and cut ranks
     into quantile buckets: max(1, ceil((rank - 1) * bins / (n - 1)))."""
-    ranked = row_numbers(df, [F.col(score).desc(), *tie_break], "rank")
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = attach_totals(ranked, n)
-    return ranked.withColumn("bucket", bucket_from_rank("rank", "_n", bins)).drop("_n")
+    ranked = row_numbers(df, [F.col(score).desc(), *tie_break], "rank", with_totals=True)
+    return ranked.withColumn("bucket", bucket_from_rank("rank", "total_rank", bins)).drop(
+        "total_rank")
 
 
 def gains_table(bucketed: DataFrame, target: str, bucket: str = "bucket") -> DataFrame:
@@ -78,23 +69,21 @@ def overall_ks(gains: DataFrame) -> DataFrame:
 
 def score_histogram(df: DataFrame, score: str, target: str) -> DataFrame:
     """Bads and goods per distinct score, with running counts from the top
-    score down (distributed)."""
+    score down (distributed) and the overall counts ``total_cum_pos`` and
+    ``total_cum_neg``."""
     hist = df.groupBy(F.col(score).alias("threshold")).agg(
         F.sum(F.col(target).cast("long")).cast("long").alias("pos"),
         F.sum(1 - F.col(target).cast("long")).cast("long").alias("neg"))
     return running_sums(hist, [], [F.col("threshold").desc()],
-                        {"cum_pos": F.col("pos"), "cum_neg": F.col("neg")})
+                        {"cum_pos": F.col("pos"), "cum_neg": F.col("neg")}, with_totals=True)
 
 
 def roc_curve(df: DataFrame, score: str, target: str) -> DataFrame:
     """False- and true-positive rates at every distinct score threshold
     (score >= threshold counts as positive), plus the point at +infinity."""
     cum = score_histogram(df, score, target)
-    totals = df.agg(F.sum(F.col(target).cast("long")).alias("_p"),
-                    F.sum(1 - F.col(target).cast("long")).alias("_q"))
-    cum = attach_totals(cum, totals)
-    points = cum.select("threshold", safe_ratio("cum_neg", "_q").alias("fpr"),
-                        safe_ratio("cum_pos", "_p").alias("tpr"))
+    points = cum.select("threshold", safe_ratio("cum_neg", "total_cum_neg").alias("fpr"),
+                        safe_ratio("cum_pos", "total_cum_pos").alias("tpr"))
     start = df.sparkSession.createDataFrame([(INF, 0.0, 0.0)],
                                             "threshold double, fpr double, tpr double")
     return start.unionByName(points)
