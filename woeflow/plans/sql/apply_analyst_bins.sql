@@ -63,7 +63,7 @@ full_bins AS (
          l.var_type, l.lb, l.ub,
          CAST(coalesce(c.total, 0) AS BIGINT) AS total, CAST(coalesce(c.bad, 0) AS BIGINT) AS bad
   FROM layout l LEFT JOIN counts c ON l.var_name = c.var_name AND l.clus_num = c.clus_num),
-s AS (SELECT *, total - bad AS good,
+stat_base AS (SELECT *, total - bad AS good,
          100.0 * total / nullif(sum(total) OVER w, 0) AS pct_total,
          100.0 * bad / nullif(sum(bad) OVER w, 0) AS pct_bad,
          100.0 * (total - bad) / nullif(sum(total - bad) OVER w, 0) AS pct_good,
@@ -72,7 +72,7 @@ stored AS (SELECT *, CASE WHEN total = 0 OR pct_bad IS NULL OR pct_good IS NULL
             WHEN pct_bad = 0 AND pct_good = 0 THEN NULL
             WHEN pct_good = 0 THEN CAST('inf' AS DOUBLE)
             WHEN pct_bad = 0 THEN CAST('-inf' AS DOUBLE)
-            ELSE ln(pct_bad / pct_good) END AS woe FROM s)
+            ELSE ln(pct_bad / pct_good) END AS woe FROM stat_base)
 SELECT var_name, clus_num, edit_id, total, bad, good, pct_total, woe,
        (pct_bad - pct_good) * woe / 100 AS iv
 FROM stored
