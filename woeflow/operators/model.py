@@ -57,10 +57,12 @@ class WeightedDesign:
         clean = df.select(*[F.col(c).cast("double").alias(c) for c in columns],
                           F.col(target).cast("double").alias(target)).dropna()
         grouped = clean.groupBy(*columns, target).agg(F.count(F.lit(1)).cast("double").alias("_w"))
-        self.distinct_rows = grouped.count()
-        self.local = self.distinct_rows <= local_rows
+        # One pass: fetch at most local_rows + 1 combinations; more than the
+        # limit means the table stays distributed.
+        pdf = grouped.limit(local_rows + 1).toPandas()
+        self.local = len(pdf) <= local_rows
+        self.distinct_rows = len(pdf) if self.local else None
         if self.local:
-            pdf = grouped.toPandas()
             self.X = pdf[self.columns].to_numpy(dtype=float) if self.columns else np.zeros(
                 (len(pdf), 0))
             self.y = pdf[target].to_numpy(dtype=float)
@@ -418,8 +420,12 @@ def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _corr_from_moments(n, sx, sy, sxx, syy, sxy):
+    """Pearson correlation from pairwise moments: NULL for no rows or zero
+    variance, NaN when infinite values make it undefined."""
     if not n:
         return None
+    if not all(math.isfinite(v) for v in (sx, sy, sxx, syy, sxy)):
+        return float("nan")
     n = float(n)
     vx = sxx - sx * sx / n
     vy = syy - sy * sy / n
