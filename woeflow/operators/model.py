@@ -446,24 +446,11 @@ def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
         F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"),
                  F.col(b).cast("double").alias("y")) for i, (a, b) in enumerate(pairs)
     ])).alias("s")).select("s.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    joint = exploded.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c"))
-
-    def mid_ranks(side: str) -> DataFrame:
-        h = joint.groupBy("pair", F.col(side).alias("v")).agg(F.sum("c").alias("cnt"))
-        cum = running_sums(h, ["pair"], [F.col("v").asc()], {"_cum": F.col("cnt")})
-        return cum.select(F.col("pair").alias(f"_p{side}"), F.col("v").alias(f"_v{side}"),
-                          (F.col("_cum") - F.col("cnt") + (F.col("cnt") + 1) / 2.0)
-                          .alias(f"r{side}"))
-
-    rx, ry = mid_ranks("x"), mid_ranks("y")
-    ranked = (joint.join(rx, (F.col("pair") == F.col("_px")) & (F.col("x") == F.col("_vx")))
-              .join(ry, (F.col("pair") == F.col("_py")) & (F.col("y") == F.col("_vy"))))
-    c = F.col("c").cast("double")
-    mom = ranked.groupBy("pair").agg(
-        F.sum(c).alias("n"), F.sum(c * F.col("rx")).alias("sx"), F.sum(c * F.col("ry")).alias("sy"),
-        F.sum(c * F.col("rx") * F.col("rx")).alias("sxx"),
-        F.sum(c * F.col("ry") * F.col("ry")).alias("syy"),
-        F.sum(c * F.col("rx") * F.col("ry")).alias("sxy")).collect()
+    joint = exploded.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c")).persist()
+    try:
+        mom = _rank_moments(joint)
+    finally:
+        joint.unpersist()
     by_pair = {r["pair"]: r for r in mom}
     out = []
     for i, (a, b) in enumerate(pairs):
@@ -474,3 +461,28 @@ def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
         if a != b:
             out.append((b, a, val))
     return df.sparkSession.createDataFrame(out, "var_a string, var_b string, corr double")
+
+
+def _rank_moments(joint: DataFrame) -> list:
+    """Moments of the mid-ranks of each pair's joint histogram
+    ``(pair, x, y, c)``; both sides are ranked in one distributed pass."""
+    hx = joint.groupBy("pair", F.col("x").alias("v")).agg(F.sum("c").alias("cnt"))
+    hy = joint.groupBy("pair", F.col("y").alias("v")).agg(F.sum("c").alias("cnt"))
+    sides = (hx.withColumn("side", F.lit("x"))
+             .unionByName(hy.withColumn("side", F.lit("y"))))
+    cum = running_sums(sides, ["pair", "side"], [F.col("v").asc()], {"_cum": F.col("cnt")})
+    ranks = cum.select("pair", "side", "v",
+                       (F.col("_cum") - F.col("cnt") + (F.col("cnt") + 1) / 2.0).alias("r"))
+    rx = ranks.where(F.col("side") == "x").select(
+        F.col("pair").alias("_px"), F.col("v").alias("_vx"), F.col("r").alias("rx"))
+    ry = ranks.where(F.col("side") == "y").select(
+        F.col("pair").alias("_py"), F.col("v").alias("_vy"), F.col("r").alias("ry"))
+    ranked = (joint.join(rx, (F.col("pair") == F.col("_px")) & (F.col("x") == F.col("_vx")))
+              .join(ry, (F.col("pair") == F.col("_py")) & (F.col("y") == F.col("_vy"))))
+    c = F.col("c").cast("double")
+    mom = ranked.groupBy("pair").agg(
+        F.sum(c).alias("n"), F.sum(c * F.col("rx")).alias("sx"), F.sum(c * F.col("ry")).alias("sy"),
+        F.sum(c * F.col("rx") * F.col("rx")).alias("sxx"),
+        F.sum(c * F.col("ry") * F.col("ry")).alias("syy"),
+        F.sum(c * F.col("rx") * F.col("ry")).alias("sxy")).collect()
+    return mom
