@@ -40,11 +40,15 @@ def running_sums(df: DataFrame, by: list[str], order: list[Column],
     ``with_totals`` each row also gets ``total_<name>``, the group's sum.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.select("*", *[m.alias(f"_m_{name}") for name, m in measures.items()]).persist()
+    keys = [*[F.col(b) for b in by], *order]
     try:
-        tagged = (base.repartitionByRange(n, *[F.col(b) for b in by], *order)
-                  .withColumn("_part", F.spark_partition_id()))
+        # Without an explicit count, adaptive execution may coalesce adjacent
+        # ranges; partition ids are read after the exchange, so they stay
+        # in range order either way.
+        ranged = (base.repartitionByRange(num_partitions, *keys) if num_partitions
+                  else base.repartitionByRange(*keys))
+        tagged = ranged.withColumn("_part", F.spark_partition_id())
         path = work_path(spark, "ordered")
         tagged.write.mode("overwrite").parquet(path)
     finally:
