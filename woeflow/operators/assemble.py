@@ -3,8 +3,10 @@
 Long rows (one per sample, feature and load) are renamed through a versioned
 name mapping, pivoted to one row per sample, and fully outer-joined with
 device-profile cells looked up by device id. Every step is a join or a
-grouped aggregate keyed by the sample; the name mapping is a small fixed
-dictionary and is broadcast.
+grouped aggregate keyed by the sample. The name mapping is an edited
+dictionary with no size bound of its own, so it carries no broadcast hint:
+the planner broadcasts it from its file size when it is small and falls back
+to a shuffled join when it is not.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def map_feature_names(long_rows: DataFrame, names: DataFrame, version: str = "V2
     per matching mapping row, then exact duplicates removed."""
     mapping = names.where(F.col("version") == F.lit(version)).select(
         F.col("internal_name").alias("_internal"), F.col("outside_name").alias("_outside"))
-    joined = long_rows.join(F.broadcast(mapping), F.col("feature") == F.col("_internal"), "inner")
+    joined = long_rows.join(mapping, F.col("feature") == F.col("_internal"), "inner")
     return joined.select("input_key", F.col("_outside").alias("feature"), "value", "recall_date",
                          "source", "type").distinct()
 

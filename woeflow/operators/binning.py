@@ -193,7 +193,9 @@ def coarse_categorical(df: DataFrame, variable: str, target: str,
     """
     rows = labelled(df, target).select(F.col(variable).cast("string").alias("category"),
                                        F.col(target).cast("long").alias("_y"))
-    mapped = rows.join(F.broadcast(mapping.select("category", F.col("cluster").cast("int"))),
+    # The grouping lists raw categories, which have no size bound: the planner
+    # broadcasts it from its estimated size, or shuffles both sides beyond it.
+    mapped = rows.join(mapping.select("category", F.col("cluster").cast("int")),
                        "category", "left")
     clus = F.when(F.col("category").isNull(), F.lit(0)).otherwise(F.col("cluster"))
     counts = (mapped.select(clus.alias("clus_num"), "_y").where(F.col("clus_num").isNotNull())
