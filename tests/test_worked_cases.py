@@ -91,6 +91,20 @@ def test_ks_lift_auc_small(spark):
     assert math.isclose(auc["auc"], 0.75) and math.isclose(auc["gini"], 0.5)
 
 
+def test_points_scale_with_odds(spark):
+    # log-odds of bad at good:bad odds 50, 100 and 25, a repeated row and a NULL
+    rows = [("a", -math.log(50.0)), ("b", -math.log(100.0)), ("c", -math.log(25.0)),
+            ("c", -math.log(25.0)), ("d", None)]
+    df = spark.createDataFrame(rows, "app_id string, log_odds double")
+    out = [(r["app_id"], r["points"])
+           for r in E.score_points(df, "log_odds", 600.0, 50.0, 20.0).orderBy("app_id").collect()]
+    assert [a for a, _ in out] == ["a", "b", "c", "c", "d"]
+    assert out[0][1] == pytest.approx(600.0)
+    assert out[1][1] == pytest.approx(620.0)
+    assert out[2][1] == pytest.approx(580.0) and out[3][1] == pytest.approx(580.0)
+    assert out[4][1] is None
+
+
 def test_psi_of_known_shares(spark):
     e = spark.createDataFrame([(0.05,)] * 4 + [(0.5,)] * 3 + [(0.95,)] * 3, "s double")
     a = spark.createDataFrame([(0.05,)] * 5 + [(0.5,)] * 3 + [(0.95,)] * 2, "s double")

@@ -8,6 +8,8 @@ windows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,21 @@ def score_rows(df: DataFrame, coefficients: dict[str, float], intercept_term: st
     return out.withColumn("prob", sigmoid("log_odds"))
 
 
+def score_points(df: DataFrame, log_odds: str = "log_odds", base_points: float = 600.0,
+                 base_odds: float = 50.0, pdo: float = 20.0) -> DataFrame:
+    """Add ``points``, the published scorecard score, to scored rows.
+
+    ``points = offset - factor * log_odds`` with ``factor = pdo / ln 2`` and
+    ``offset = base_points - factor * ln(base_odds)``: an application whose
+    good:bad odds are ``base_odds`` scores ``base_points``, and every doubling
+    of the good:bad odds adds ``pdo`` points. A NULL log-odds gives NULL
+    points. One projection, no shuffle.
+    """
+    factor = pdo / math.log(2.0)
+    offset = base_points - factor * math.log(base_odds)
+    return df.withColumn("points", F.lit(offset) - F.lit(factor) * F.col(log_odds))
+
+
 def model_coefficients(model_terms: DataFrame, model_id: str) -> dict[str, float]:
     """Coefficients of one deployed model (a handful of rows)."""
     rows = model_terms.where(F.col("model_id") == model_id).select("term", "coef").distinct()

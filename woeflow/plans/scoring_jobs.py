@@ -117,6 +117,12 @@ def score_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return Encoded(spark, folder).scored()
 
 
+def score_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Scorecard points of every encoded application under cash_v1: 600
+    points at good:bad odds of 50, 20 more points per doubling of the odds."""
+    return E.score_points(Encoded(spark, folder).scored(), "log_odds", 600.0, 50.0, 20.0)
+
+
 def _labelled_set(scored: DataFrame, sample_set: str) -> DataFrame:
     return scored.where((F.col("sample_set") == sample_set) & F.col(TARGET).isNotNull())
 
