@@ -227,3 +227,23 @@ def test_grid_size_rule_matches_numpy_uniqueness(seed):
             expected = b
             break
     assert B.largest_unique_grid(n, heavy, 50) == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_scorecard_from_raw_discriminates_held_out_rows(spark, scale):
+    """The end-to-end scorecard is judged on test rows it never saw: it must
+    rank them better than chance, and its report must be self-consistent."""
+    from woeflow.plans import model_jobs
+
+    ws = Workspace(spark, sf_dir(scale))
+    catalogued = {r["var_name"] for r in ws.var_catalog.select("var_name").collect()}
+    rows = model_jobs.scorecard_from_raw_job(spark, sf_dir(scale)).collect()
+    terms = [r["term"] for r in rows]
+    assert "intercept" in terms and len(terms) == len(set(terms)) and len(terms) >= 2
+    assert all(t == "intercept" or (t.startswith("WOE_") and t[4:] in catalogued) for t in terms)
+    assert all(0.0 <= r["p_value"] <= 1.0 for r in rows)
+    assert len({(r["test_ks"], r["test_auc"], r["test_gini"]) for r in rows}) == 1
+    auc, gini, ks = rows[0]["test_auc"], rows[0]["test_gini"], rows[0]["test_ks"]
+    assert auc > 0.6
+    assert gini == pytest.approx(2 * auc - 1)
+    assert 0.0 < ks <= 1.0
