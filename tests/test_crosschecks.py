@@ -247,3 +247,42 @@ def test_scorecard_from_raw_discriminates_held_out_rows(spark, scale):
     assert auc > 0.6
     assert gini == pytest.approx(2 * auc - 1)
     assert 0.0 < ks <= 1.0
+
+
+@pytest.mark.parametrize("zero_as_missing", [False, True])
+def test_tag_weights_match_split_definition(spark, zero_as_missing):
+    """The regular-expression tag lookup agrees with the definition written
+    with split arrays: first '&' entry whose text before the first comma is
+    the tag, weight between the first and second comma."""
+    from woeflow.functions.columns import parse_number
+    from woeflow.operators import clean as C
+
+    rng = np.random.default_rng(7)
+    pieces = ["deals", "mall", "deal", "dealsx", "xmall", ",", ",", "&", "&", "0", "5", "2.5",
+              "-1", " ", "\n", "", "1e3", "nan", ".", "deals,", "mall,0"]
+    texts = ["".join(rng.choice(pieces, size=int(rng.integers(0, 9)))) for _ in range(3000)]
+    names = ["deals", "mall", "deal", "dealsx", " mall", ""]
+    tails = ["", ",", ",5", ",0", ", 2.5", ",7,extra", ",x", ",1\n", ",,3"]
+    for _ in range(3000):
+        k = int(rng.integers(1, 5))
+        texts.append("&".join(str(rng.choice(names)) + str(rng.choice(tails)) for _ in range(k)))
+    rows = [(i, t) for i, t in enumerate(texts)] + [(len(texts), None), (len(texts) + 1, "")]
+    df = spark.createDataFrame(rows, "id long, s string")
+    tags = ["deals", "mall"]
+    entries = F.transform(F.split("s", "&", -1), lambda e: F.struct(
+        F.try_element_at(F.split(e, ",", -1), F.lit(1)).alias("tag"),
+        F.try_element_at(F.split(e, ",", -1), F.lit(2)).alias("w")))
+    expected = []
+    for t in tags:
+        first = F.try_element_at(F.filter(entries, lambda e: e["tag"] == F.lit(t)), F.lit(1))
+        w = parse_number(first["w"])
+        if zero_as_missing:
+            w = F.when(w != 0, w)
+        expected.append(F.when(F.col("s").isNotNull(), w))
+    new = C.tag_weights("s", tags, zero_as_missing)
+    out = df.select("id", *[a.alias(f"a{i}") for i, a in enumerate(new)],
+                    *[b.alias(f"b{i}") for i, b in enumerate(expected)]).collect()
+    mismatched = [r for r in out if any(r[f"a{i}"] != r[f"b{i}"] for i in range(len(tags)))]
+    assert not mismatched, mismatched[:5]
+    assert sum(r["a0"] is not None for r in out) > 300
+    assert sum(r["a1"] is not None for r in out) > 300

@@ -77,24 +77,29 @@ def months_since(release, observed) -> Column:
     return (F.lit(12) * (F.year(d) - y) + (F.month(d) - m)).cast("int")
 
 
-def _entries(c) -> Column:
-    """``tag,w&tag,w`` -> array of (tag, weight text) structs."""
-    return F.transform(F.split(col_of(c), "&", -1), lambda e: F.struct(
-        F.try_element_at(F.split(e, ",", -1), F.lit(1)).alias("tag"),
-        F.try_element_at(F.split(e, ",", -1), F.lit(2)).alias("w")))
-
-
 def tag_weights(c, tags: list[str], zero_as_missing: bool = False) -> list[Column]:
     """Per listed tag, the weight of the first entry with exactly that tag
-    (NULL if absent or unparsable; 0 becomes NULL with ``zero_as_missing``)."""
-    entries = _entries(c)
+    (NULL if absent or unparsable; 0 becomes NULL with ``zero_as_missing``).
+
+    Entries are ``&``-separated; an entry's tag is its text up to the first
+    comma and its weight the text between the first and second comma. Each
+    weight is one regular-expression extraction of the leftmost entry whose
+    tag matches, which stays inside generated code (array lambdas would
+    not). An entry without a weight, an empty weight and no entry at all
+    extract as empty text, which reads as NULL.
+    """
+    x = col_of(c)
     out = []
     for t in tags:
-        first = F.try_element_at(F.filter(entries, lambda e: e["tag"] == F.lit(t)), F.lit(1))
-        w = parse_number(first["w"])
+        if "&" in t:
+            # Entries are split on '&', so no entry can carry such a tag.
+            w = F.lit(None).cast("double")
+        else:
+            pattern = r"(?:^|&)" + _escape(t) + r"(?:,([^,&]*)[^&]*)?(?=&|\z)"
+            w = parse_number(F.regexp_extract(x, pattern, 1))
         if zero_as_missing:
             w = F.when(w != 0, w)
-        out.append(F.when(col_of(c).isNotNull(), w))
+        out.append(F.when(x.isNotNull(), w))
     return out
 
 
