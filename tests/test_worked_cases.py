@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +128,23 @@ def test_backward_vif_drops_one_of_a_collinear_pair(spark):
     assert M.select_backward_vif(design, ["a", "b", "c"], 5.0) == ["a", "c"]
 
 
+def test_vif_is_undefined_when_a_column_is_infinite():
+    # column a carries an infinite WOE (a bin without bads) on one row
+    X = np.array([[1.0, 2.0, 0.5], [np.inf, 1.0, 0.3], [0.5, 0.2, 1.0], [0.7, 0.9, 0.1]])
+    with np.errstate(invalid="ignore"):
+        G = X.T @ X
+    out = M.vif_from_gram(G, ["a", "b", "c"])
+    assert all(math.isnan(v) for v in out.values())
+    finite = M.vif_from_gram(G[1:, 1:], ["b", "c"])
+    assert all(math.isfinite(v) and v >= 1.0 for v in finite.values())
+
+
+def test_failed_fit_reports_no_estimates():
+    res = M.LogitResult(["x"], np.zeros(2), np.full(2, np.nan), float("nan"), False, ok=False,
+                        names=["intercept", "x"])
+    assert all(math.isnan(r[1]) for r in res.rows())
+
+
 def test_fill_when_observed(spark):
     df = spark.createDataFrame([(1.0, None), (1.0, 5.0), (None, 5.0)], "ind double, x double")
     out = [r["x"] for r in df.select(*fill_when_observed(df, "ind", ["x"])).collect()]

@@ -144,7 +144,10 @@ class WeightedDesign:
         if self.local:
             X = np.column_stack(([np.ones(len(self.w))] if intercept else [])
                                 + [self.X[:, self.columns.index(c)] for c in columns])
-            return (X * self.w[:, None]).T @ X
+            # An infinite WOE makes some entries NaN; the VIF and OLS steps
+            # report those regressions as undefined.
+            with np.errstate(invalid="ignore"):
+                return (X * self.w[:, None]).T @ X
         xs = ([F.lit(1.0)] if intercept else []) + [F.col(c) for c in columns]
         k = len(xs)
         row = self.df.agg(*[F.sum(F.col("_w") * xs[i] * xs[j])
@@ -178,8 +181,12 @@ class LogitResult:
                 for n, b, s in zip(self.names, self.params, self.bse)}
 
     def rows(self) -> list[tuple]:
+        """(term, coef, std_err, z, p_value, aic) per term; a failed fit has
+        no estimates, so its coefficients are NaN."""
         out = []
         for n, b, s in zip(self.names, self.params, self.bse):
+            if not self.ok:
+                b = float("nan")
             z = b / s if s and not math.isnan(s) else float("nan")
             out.append((n, float(b), float(s), float(z), normal_two_sided_p(z), float(self.aic)))
         return out
@@ -321,17 +328,21 @@ def select_stepwise_pvalue(design: WeightedDesign, candidates: list[str], entry:
 def vif_from_gram(G: np.ndarray, names: list[str]) -> dict[str, float]:
     """Uncentred VIF of each column against the others (no intercept):
     1 / (1 - R^2) = G_jj / RSS_j; +inf when column j is in the span of the
-    others."""
+    others; NaN when a column involved holds a non-finite value (an
+    infinite WOE), since that regression is undefined."""
     out = {}
     k = len(names)
     for j in range(k):
         others = [i for i in range(k) if i != j]
         gjj = G[j, j]
         if not others:
-            out[names[j]] = 1.0
+            out[names[j]] = 1.0 if math.isfinite(gjj) else float("nan")
             continue
         Goo = G[np.ix_(others, others)]
         goj = G[others, j]
+        if not (math.isfinite(gjj) and np.all(np.isfinite(Goo)) and np.all(np.isfinite(goj))):
+            out[names[j]] = float("nan")
+            continue
         beta = np.linalg.lstsq(Goo, goj, rcond=None)[0]
         rss = gjj - goj @ beta
         out[names[j]] = float("inf") if rss <= 1e-10 * max(gjj, 1e-300) else float(gjj / rss)
@@ -340,13 +351,16 @@ def vif_from_gram(G: np.ndarray, names: list[str]) -> dict[str, float]:
 
 def select_backward_vif(design: WeightedDesign, columns: list[str], threshold: float = 5.0):
     """Drop the highest-VIF column (ties: the last name in ascending order)
-    until no VIF exceeds ``threshold``. One Gram aggregate serves every step."""
+    until no defined VIF exceeds ``threshold``. One Gram aggregate serves
+    every step."""
     G = design.gram(columns, intercept=False)
     names = list(columns)
     while len(names) > 1:
         idx = [columns.index(c) for c in names]
         vifs = vif_from_gram(G[np.ix_(idx, idx)], names)
-        top = max(vifs.values())
+        defined = [v for v in vifs.values() if not math.isnan(v)]
+        # An undefined (NaN) VIF never exceeds the threshold.
+        top = max(defined) if defined else float("nan")
         if not top > threshold:
             break
         worst = sorted([n for n, v in vifs.items() if v == top])[-1]
