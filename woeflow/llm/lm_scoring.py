@@ -26,15 +26,15 @@ from woeflow.llm.packing import pack_keys, range_edges, range_of, sum_by_key, un
 from woeflow.llm.textops import row_sums, scramble, text_slices, word_hashes
 from woeflow.session import work_path
 
-#: Size of the filter in bits (64 MB), and bits that an entry takes.
-FILTER_BITS = 1 << 29
+#: Size of the filter in bits (32 MB), and bits that an entry takes.
+FILTER_BITS = 1 << 28
 BITS_PER_ENTRY = 12
 #: Words whose exact counts are broadcast; the others' are joined.
-HEAD_WORDS = 1_000_000
+HEAD_WORDS = 500_000
 #: Weight of the word pair beside the single word.
 PAIR_WEIGHT = 0.3
 #: Tokens that a task counts before it passes sums on.
-COUNT_AT_ONCE = 1 << 21
+COUNT_AT_ONCE = 1 << 20
 
 END = np.uint64(0x5EED0F7E57E4D)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
@@ -249,6 +249,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, pair_weight: float = PAIR
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .mapInArrow(score, "doc_id long, n_tokens long, n_known long, base double, score double, tail array<long>")
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
+    shared.unpersist()
     scored = spark.read.parquet(path)
     rare = (scored.select("row", F.explode("tail").alias("word")).join(model.rest, "word")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("gain")))
