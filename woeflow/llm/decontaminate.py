@@ -70,7 +70,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     for part in range(parts):
         # Every document keeps its first row, hit or not, to carry the word count.
         some = windows.where(F.pmod("hash", F.lit(parts)) == part)
-        hits = runs.join(F.broadcast(some), (F.col("own_hash") == F.col("hash")) & (own == F.col("window")), "left")
+        same = (F.col("own_hash") == F.col("hash")) & (own == F.col("window")) & (F.col("span") == F.col("length"))
+        hits = runs.join(F.broadcast(some), same, "left")
         found.append(hits.where(F.col("items").isNotNull() | (F.col("at") == 0)).select(
             "doc_id", "text_hash", F.size("all").cast("long").alias("n_words"), "items",
             F.when(F.col("items").isNotNull(), F.struct("at", "span")).alias("hit")))

@@ -182,6 +182,8 @@ def _draw_page(rng: np.random.Generator) -> tuple[str, str]:
         return f"<{tag}{named}>{inner}</{tag}>"
 
     def menu(n: int) -> str:
+        if rng.random() < 0.3:
+            return pick(" ", " | ").join(f'<a href="#">{words(1, 4)}</a>' for _ in range(int(rng.integers(1, n + 1))))
         return "<ul>" + "".join(f'<li><a href="#">{words(1, 4)}</a></li>' for _ in range(n)) + "</ul>"
 
     def article() -> str:

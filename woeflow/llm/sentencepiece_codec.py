@@ -54,7 +54,9 @@ def build_tokenizer(content: bytes, lead: bool = True):
     proto = parse_model(content)
     pieces, norm = proto.pieces, proto.normalizer_spec
     if proto.trainer_spec.model_type == UNIGRAM:
-        tokenizer = Tokenizer(models.Unigram([(p.piece, p.score) for p in pieces], proto.trainer_spec.unk_id,
+        # Names of control and byte pieces are ordinary text where they stand in a text.
+        scores = [(p.piece, p.score if p.type in (NORMAL, DEFINED) else -1e9) for p in pieces]
+        tokenizer = Tokenizer(models.Unigram(scores, proto.trainer_spec.unk_id,
                                              byte_fallback=proto.trainer_spec.byte_fallback))
     elif proto.trainer_spec.model_type == PAIRS:
         normal = {p.piece: i for i, p in enumerate(pieces) if p.type in (NORMAL, DEFINED)}
