@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 INF = float("inf")
 
 # A decimal or exponent number, optionally signed: "3", "-0.5", ".5", "1e2".
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c) -> Column:

@@ -65,6 +65,24 @@ def pivot_first(long_rows: DataFrame, features: list[str]) -> DataFrame:
     return long_rows.groupBy(*SAMPLE_KEY).agg(*aggs)
 
 
+def first_cells(long_rows: DataFrame, names: DataFrame, version: str = "V2") -> DataFrame:
+    """One row per sample and mapped feature, under the feature's outside name:
+    the value loaded first (ties: smallest value text, NULL last) as a number,
+    and the feature's group."""
+    mapping = names.where(F.col("version") == F.lit(version)).select(
+        F.col("internal_name").alias("_internal"), F.col("outside_name").alias("_outside")).distinct()
+    order = F.struct("load_ts", F.col("value").isNull().alias("_null"), "value")
+    return (long_rows.join(mapping, F.col("feature") == F.col("_internal"))
+            .groupBy(*SAMPLE_KEY, F.col("_outside").alias("feature"))
+            .agg(parse_number(F.min_by("value", order)).alias("value"), F.min("type").alias("type")))
+
+
+def pivot_cells(cells: DataFrame, features: list[str]) -> DataFrame:
+    """One row per sample, one numeric column per listed feature, from rows that
+    are unique per sample and feature."""
+    return cells.groupBy(*SAMPLE_KEY).pivot("feature", features).agg(F.first("value"))
+
+
 def pivot_unique(long_rows: DataFrame, features: list[str]) -> DataFrame:
     """Pivot after discarding every (input_key, recall_date, feature) cell
     that occurs in more than one row (exact copies included)."""

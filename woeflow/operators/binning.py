@@ -13,6 +13,8 @@ Rows with a NULL target never count when fitting bins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import math
 
 
@@ -328,18 +330,16 @@ def auto_bin_many(df: DataFrame, variables: list[str], target: str, tol: float =
                 "total", "bad"))
         if wide:
             prebins.append(quantile_prebins(hist.where(F.col("var_name").isin(wide)), init_bins))
-        if not prebins:
-            return spark.createDataFrame([], AUTO_BIN_SCHEMA)
-        pre = prebins[0]
-        for extra in prebins[1:]:
-            pre = pre.unionByName(extra)
+        pre = reduce(DataFrame.unionByName, prebins) if prebins else None
 
         params = dict(tol=tol, min_pct=min_pct, min_bins=min_bins, max_bins=max_bins,
                       init_bins=init_bins)
-        merged = pre.groupBy("var_name").applyInPandas(merge_group(params), _MERGED_SCHEMA)
+        merged = (pre.groupBy("var_name").applyInPandas(merge_group(params), _MERGED_SCHEMA)
+                  if pre else spark.createDataFrame([], _MERGED_SCHEMA))
+        # A variable without any value has its NULL bin alone.
         null_bins = (missing.join(merged.groupBy("var_name").agg(F.max("clus_num").alias("_k")),
-                                  "var_name")
-                     .select("var_name", (F.col("_k") + 1).cast("int").alias("clus_num"),
+                                  "var_name", "left")
+                     .select("var_name", (F.coalesce("_k", F.lit(0)) + 1).cast("int").alias("clus_num"),
                              F.lit(None).cast("double").alias("lbound"),
                              F.lit(None).cast("double").alias("ubound"), "total", "bad"))
         all_bins = (merged.withColumn("is_missing", F.lit(False))
@@ -354,12 +354,6 @@ def auto_bin_many(df: DataFrame, variables: list[str], target: str, tol: float =
         hist_all.unpersist()
 
 
-AUTO_BIN_SCHEMA = ("var_name string, clus_num int, lbound double, ubound double, "
-                   "is_missing boolean, bucket string, total bigint, bad bigint, good bigint, "
-                   "pct_total double, pct_bad double, pct_good double, bad_rate double, "
-                   "woe double, iv double")
-
-
 def largest_unique_grid(n: int, heavy: list[tuple[int, int]], init_bins: int) -> int:
     """Largest b <= init_bins whose interpolated quantile edges at k/b,
     k = 0..b, are all distinct, for n values.

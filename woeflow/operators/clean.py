@@ -56,9 +56,9 @@ def release_year_month(c) -> tuple[Column, Column]:
     (month of one or two digits), ``y年`` (January), or six digits
     ``yyyyMM``. A bare year, other text, or a month outside 1..12 is NULL."""
     x = F.trim(col_of(c))
-    ymd = r"^([0-9]{4})年([0-9]{1,2})月(([0-9]{1,2})日)?$"
-    y_only = r"^([0-9]{4})年$"
-    digits = r"^([0-9]{4})([0-9]{2})$"
+    ymd = r"^([0-9]{4})年([0-9]{1,2})月(([0-9]{1,2})日)?\z"
+    y_only = r"^([0-9]{4})年\z"
+    digits = r"^([0-9]{4})([0-9]{2})\z"
     year = (F.when(x.rlike(ymd), F.regexp_extract(x, ymd, 1))
             .when(x.rlike(y_only), F.regexp_extract(x, y_only, 1))
             .when(x.rlike(digits), F.regexp_extract(x, digits, 1))).cast("int")

@@ -254,7 +254,7 @@ def select_forward_aic(design: WeightedDesign, candidates: list[str], initial: l
     Starting from ``initial`` terms, visit each candidate once: fit the
     current terms plus it; if its AIC is lower than the current AIC, accept
     it, then remove every term whose p-value exceeds ``tol`` and refit to
-    refresh the AIC. Failed fits skip the candidate. Stops adding at
+    refresh the AIC. Fits that fail or don't converge skip the candidate. Stops adding at
     ``max_n_feature`` terms. Returns ``(log rows, final terms)``.
     """
     current = list(initial or [])
@@ -269,7 +269,7 @@ def select_forward_aic(design: WeightedDesign, candidates: list[str], initial: l
             continue
         trial = fit_logit(design, current + [cand])
         accepted = False
-        if trial.ok and trial.aic < current_aic:
+        if trial.ok and trial.converged and trial.aic < current_aic:
             accepted = True
             pv = trial.pvalues
             keep = [t for t in current + [cand] if not (pv.get(t, 0.0) > tol)]
@@ -284,7 +284,7 @@ def select_forward_aic(design: WeightedDesign, candidates: list[str], initial: l
 
 
 def select_stepwise_pvalue(design: WeightedDesign, candidates: list[str], entry: float = 0.05,
-                           stay: float = 0.05, max_steps: int = 100) -> list[str]:
+                           stay: float = 0.05) -> list[str]:
     """Stepwise selection: enter the outside term with the smallest
     likelihood-ratio p below ``entry``; then remove the inside term with the
     largest Wald p above ``stay``. Stops when nothing changes or a term set
@@ -292,14 +292,14 @@ def select_stepwise_pvalue(design: WeightedDesign, candidates: list[str], entry:
     current: list[str] = []
     seen = {tuple()}
     base = fit_logit(design, current)
-    for _ in range(max_steps):
+    while True:
         changed = False
         outside = [c for c in candidates if c not in current]
         if outside:
             fits = fit_logits(design, [current + [c] for c in outside])
             best, best_p = None, None
             for c, f in zip(outside, fits):
-                if not f.ok:
+                if not (f.ok and f.converged):
                     continue
                 p = chi2_1_sf(2.0 * (f.llf - base.llf))
                 if best_p is None or p < best_p:
@@ -421,31 +421,25 @@ def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         x = F.when(both, F.col(a).cast("double"))
         y = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count(x), F.sum(x), F.sum(y), F.sum(x * x), F.sum(y * y), F.sum(x * y)]
+        aggs += [F.count(x), F.var_pop(x), F.var_pop(y), F.covar_pop(x, y)]
     row = list(df.agg(*aggs).collect()[0])
     out = []
     for i, (a, b) in enumerate(pairs):
-        n, sx, sy, sxx, syy, sxy = row[6 * i: 6 * i + 6]
-        c = _corr_from_moments(n, sx, sy, sxx, syy, sxy)
+        c = _correlation(*row[4 * i: 4 * i + 4])
         out.append((a, b, c))
         if a != b:
             out.append((b, a, c))
     return df.sparkSession.createDataFrame(out, "var_a string, var_b string, corr double")
 
 
-def _corr_from_moments(n, sx, sy, sxx, syy, sxy):
-    """Pearson correlation from pairwise moments: NULL for no rows or zero
-    variance, NaN when infinite values make it undefined."""
-    if not n:
+def _correlation(n: int, var_x: float, var_y: float, covar: float) -> float | None:
+    """Correlation from centred moments: NULL for no rows or zero variance, NaN
+    when infinite values make it undefined."""
+    if not n or var_x == 0 or var_y == 0:
         return None
-    if not all(math.isfinite(v) for v in (sx, sy, sxx, syy, sxy)):
+    if not all(map(math.isfinite, (var_x, var_y, covar))):
         return float("nan")
-    n = float(n)
-    vx = sxx - sx * sx / n
-    vy = syy - sy * sy / n
-    if not (vx > 1e-12 * max(abs(sxx), 1.0) and vy > 1e-12 * max(abs(syy), 1.0)):
-        return None
-    return float((sxy - sx * sy / n) / math.sqrt(vx * vy))
+    return covar / math.sqrt(var_x) / math.sqrt(var_y)
 
 
 def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -469,8 +463,12 @@ def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     out = []
     for i, (a, b) in enumerate(pairs):
         r = by_pair.get(i)
-        val = None if r is None else _corr_from_moments(r["n"], r["sx"], r["sy"], r["sxx"],
-                                                        r["syy"], r["sxy"])
+        val = None
+        if r is not None:
+            n, middle = float(r["n"]), (r["n"] + 1) / 2
+            spread = [r[k] / n - middle * middle for k in ("sxx", "syy", "sxy")]
+            # Equal ranks have no spread but for rounding.
+            val = _correlation(n, *[0 if v < 1e-12 * middle * middle else v for v in spread[:2]], spread[2])
         out.append((a, b, val))
         if a != b:
             out.append((b, a, val))

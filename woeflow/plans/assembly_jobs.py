@@ -37,8 +37,9 @@ def count_samples_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_count_samples_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct samples (about 1% relative error)."""
-    return A.approx_count_samples(Workspace(spark, folder).factor_values, 0.01)
+    """Approximate distinct samples; estimates stay within 2% of the exact count
+    (the standard error is 0.4%)."""
+    return A.approx_count_samples(Workspace(spark, folder).factor_values, 0.004)
 
 
 def feature_dictionary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,12 +259,18 @@ def union_dictionaries_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_feature_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide modelling table: pivoted, group-filled long features fully
-    outer-joined with cleaned profiles of valid samples, with side marks."""
+    """Wide modelling table: every mapped long feature under its V2 name, filled
+    by group, fully outer-joined with cleaned profiles of valid samples, with
+    side marks."""
     ws = Workspace(spark, folder)
-    wide = A.pivot_first(ws.factor_values, PIVOT_FEATURES)
-    filled = A.fill_by_feature_group(wide, GROUP_INDICATORS, _feature_groups(ws, PIVOT_FEATURES))
-    return A.merge_feature_sources(clean_profiles(ws), filled)
+    cells = A.first_cells(ws.factor_values, ws.factor_names, "V2")
+    # At most one row for each line of the name mapping.
+    groups = {r["feature"]: r["type"] for r in cells.groupBy("feature").agg(F.min("type").alias("type")).collect()}
+    wide = A.pivot_cells(cells, sorted(groups))
+    outside = {r["internal_name"]: r["outside_name"] for r in ws.factor_names.where(
+        (F.col("version") == "V2") & F.col("internal_name").isin(*GROUP_INDICATORS.values())).collect()}
+    indicators = {g: outside[i] for g, i in GROUP_INDICATORS.items() if outside.get(i) in groups}
+    return A.merge_feature_sources(clean_profiles(ws), A.fill_by_feature_group(wide, indicators, groups))
 
 
 def collect_client_samples_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Streaming jobs over a folder of input tables.
 
-The table files of the folder are the stream source (one file per table, so
-a glob selects the table); new files dropped into the folder are picked up by
-later runs from the same checkpoint.
+A table's files are the stream source, be it one file or a folder of many; new
+files dropped there are picked up by later runs from the same checkpoint.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from woeflow.operators.encode import bin_value
 from woeflow.plans.common import StoredBins
 from woeflow.plans.scoring_jobs import DEPLOYED_MODEL
 from woeflow.session import work_path
-from woeflow.sources.tables import Workspace
+from woeflow.sources.tables import Workspace, stream_source
 from woeflow.streaming.arrival import run_feature_arrival
 from woeflow.streaming.scoring import run_application_scoring
 
@@ -25,8 +24,9 @@ def feature_arrival_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     feature group, from the long feature rows read as a stream."""
     ws = Workspace(spark, folder)
     root = work_path(spark, "feature-arrival")
-    return run_feature_arrival(spark, folder, ws.factor_values.schema, f"{root}/result",
-                               f"{root}/checkpoint", file_glob="factor_values.parquet")
+    source, only = stream_source(spark, folder, "factor_values")
+    return run_feature_arrival(spark, source, ws.factor_values.schema, f"{root}/result",
+                               f"{root}/checkpoint", file_glob=only)
 
 
 def application_scorer(spark: SparkSession, ws: Workspace, model_id: str = DEPLOYED_MODEL):
@@ -50,8 +50,9 @@ def score_application_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Applications scored once per id as they arrive, with cash_v1."""
     ws = Workspace(spark, folder)
     root = work_path(spark, "application-scores")
-    return run_application_scoring(spark, folder, ws.applications.schema,
+    source, only = stream_source(spark, folder, "applications")
+    return run_application_scoring(spark, source, ws.applications.schema,
                                    application_scorer(spark, ws), f"{root}/scores",
-                                   f"{root}/checkpoint", file_glob="applications.parquet")
+                                   f"{root}/checkpoint", file_glob=only)
 
 

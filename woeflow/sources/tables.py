@@ -36,6 +36,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Folder and file name filter that make a table's files a stream source: a
+    table in one file is told from its neighbours by name, a table that is a
+    folder is its own source."""
+    path = table_path(folder, name)
+    files = spark.read.parquet(path).inputFiles()
+    alone = len(files) == 1 and files[0].endswith(f"/{name}.parquet")
+    return (folder, f"{name}.parquet") if alone else (path, None)
+
+
 class Workspace:
     """Lazy access to the input tables under one folder."""
 
