@@ -6,14 +6,15 @@ few n-grams that at least one fragment is the same in both, so sets that share
 a fragment form families, and no link lies outside them. Within a family the
 overlap of two sets is counted fragment by fragment and summed for each pair.
 
-Texts with the same set are one node from the start. Only families meet in a
+Families that only a common passage holds together are split first, by small
+sketches of the sets. Texts with the same set are one node from the start. Only families meet in a
 task, in blocks of bounded size, and a task returns the links that connect its
 sets, not all pairs; components of these links are the groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,6 +38,10 @@ FRAGMENT_COLUMNS = 2048
 #: Fragment keys that a task gathers before it passes them on.
 KEYS_AT_ONCE = 1 << 20
 
+#: Bits of a set's sketch, and the size class (a power of two) from which sets are thinned for it.
+SKETCH_BITS = 1024
+THIN_LEVEL = 8
+
 #: An n-gram is known by this many bits of its hash.
 GRAM_BITS = 52
 
@@ -105,16 +110,73 @@ def fragment_keys(grams: np.ndarray, ends: np.ndarray, similarity: int) -> tuple
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def sketches(grams: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Two parity bitmaps of each set, for partners of its own size class and of
+    the next one: a bit says whether an odd number of n-grams falls on it.
+
+    Two bitmaps differ in no more bits than the sets differ in n-grams. Large sets
+    are thinned to 256 to 512 n-grams first, by hash, alike for a class.
+    """
+    size, rows = np.diff(ends), len(ends) - 1
+    level = np.floor(np.log2(np.maximum(size, 1))).astype(np.int64)
+    mixed = scramble(grams)
+    out = []
+    for up in (0, 1):
+        thin = np.repeat(np.maximum(level + up - THIN_LEVEL, 0), size).astype(np.uint64)
+        kept = mixed & ((np.uint64(1) << thin) - np.uint64(1)) == 0
+        slot = np.repeat(np.arange(rows) * SKETCH_BITS, size)[kept] + (mixed[kept] >> np.uint64(40)).astype(np.int64) % SKETCH_BITS
+        odd = np.bincount(slot, minlength=rows * SKETCH_BITS).reshape(rows, SKETCH_BITS) & 1
+        out.append(np.packbits(odd.astype(bool), axis=1).view(np.uint64))
+    return np.stack(out, axis=1)
+
+
+def alike(size: np.ndarray, sketch: np.ndarray, similarity: int) -> np.ndarray:
+    """Whether each two sets may be linked, by their sizes and sketches. Linked sets
+    of a thinned class are told apart with a chance below one in a thousand million."""
+    level = np.floor(np.log2(size)).astype(np.int64)
+    out = np.zeros((len(size), len(size)), bool)
+    for at in np.unique(level).tolist():
+        own, below = np.flatnonzero(level == at), np.flatnonzero(level == at - 1)
+        both = np.concatenate([own, below])
+        bits = np.concatenate([sketch[own, 0], sketch[below, 1]])
+        apart = np.zeros((len(own), len(both)), np.int32)
+        for word in range(bits.shape[1]):
+            apart += np.bitwise_count(bits[:len(own), None, word] ^ bits[None, :, word])
+        small = np.minimum(size[own][:, None], size[both][None])
+        large = np.maximum(size[own][:, None], size[both][None])
+        most = (100 - similarity) / similarity * small
+        if at > THIN_LEVEL:
+            most = most / (1 << (at - THIN_LEVEL))
+            most = most + 6 * np.sqrt(most) + 6
+        fits = (apart <= most) & (100 * small >= similarity * large)
+        out[np.ix_(own, both)] = fits
+        out[np.ix_(both, own)] |= fits.T
+    return out
+
+
+def lowest_reached(linked: np.ndarray) -> np.ndarray:
+    """Smallest number of a row that links lead to, for each row of a symmetric matrix."""
+    np.fill_diagonal(linked, True)
+    root = np.arange(len(linked))
+    while True:
+        near = np.where(linked, root, len(linked)).min(axis=1)
+        near = near[near]
+        if (near == root).all():
+            return root
+        root = near
+
+
 def _list_sets(docs: DataFrame, n: int) -> DataFrame:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, bounds in text_slices(batch):
                 grams, ends = gram_sets(data, bounds, n)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(np.diff(ends)), pa.array(set_ids(grams, ends).view(np.int64))],
-                    names=["doc_id", "n_shingles", "set_id"])
+                    [rows.column("doc_id"), pa.array(np.diff(ends)), pa.array(set_ids(grams, ends).view(np.int64)),
+                     pa.array([x.tobytes() for x in sketches(grams, ends)], pa.binary())],
+                    names=["doc_id", "n_shingles", "set_id", "sketch"])
 
-    return docs.mapInArrow(listed, "doc_id long, n_shingles long, set_id long")
+    return docs.mapInArrow(listed, "doc_id long, n_shingles long, set_id long, sketch binary")
 
 
 def _family_edges(docs: DataFrame, n: int, similarity: int) -> DataFrame:
@@ -198,50 +260,31 @@ def linked_sets(sets: list[np.ndarray], similarity: int) -> np.ndarray:
         overlap[np.ix_(rows, rows)] += fragment @ fragment.T
     overlap = overlap.astype(np.int64)
     linked = 100 * overlap >= similarity * (size[:, None] + size - overlap)
-    np.fill_diagonal(linked, True)
-    root = np.arange(len(sets))
-    while True:
-        near = np.where(linked, root, len(sets)).min(axis=1)
-        near = near[near]
-        if (near == root).all():
-            return root
-        root = near
+    return lowest_reached(linked)
 
 
-def _links(docs: DataFrame, listed: DataFrame, families: DataFrame, n: int, similarity: int,
-           block_sets: int) -> DataFrame:
-    """Links (a, b) that connect the sets of each family."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chosen = listed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(
-        families.select(F.col("node").alias("set_id"), F.col("root").alias("family")), "set_id")
-    blocks = families.groupBy(F.col("root").alias("family")).agg(
+def _in_blocks(sets: DataFrame, families: DataFrame, block_sets: int) -> DataFrame:
+    """Give sets (set_id, ...) their family and lay out its blocks so that every two
+    of them meet once, in the group of rows alike in family, low and high."""
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = families.groupBy(F.col("root").alias("family")).agg(
         F.ceil(F.count("*") / block_sets).cast("long").alias("blocks"))
-    chosen = chosen.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
+    placed = families.select(F.col("node").alias("set_id"), F.col("root").alias("family")).join(sizes, "family")
+    own, other = F.pmod(F.xxhash64("set_id"), "blocks"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    met = sets.join(placed, "set_id").withColumn("own", own).withColumn("other", F.explode(other))
+    met = met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    return met.drop("own", "other", "blocks").withColumn(
+        "part", F.pmod(F.xxhash64("family", "low", "high"), F.lit(4 * parts)))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, bounds in text_slices(batch):
-                grams, ends = gram_sets(data, bounds, n)
-                packed = [pack_keys(grams[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [*[rows.column(c) for c in ("family", "blocks", "own")],
-                     pa.array(set_ids(grams, ends).view(np.int64)), pa.array(packed, pa.binary())],
-                    names=["family", "blocks", "own", "set_id", "grams"])
-
-    texts = docs.select("doc_id", "text").join(chosen.drop("set_id"), "doc_id")
-    sets = texts.mapInArrow(cut, "family long, blocks long, own long, set_id long, grams binary")
-    # Every two blocks of a family meet once.
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    met = sets.withColumn("other", other).select(
-        "family", "set_id", "grams", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        (F.pmod(F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")), F.lit(4 * parts))).alias("part"))
+
+def _connect(met: DataFrame, roots: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
+    """Edges (a, b) that tie each set of a block pair to its root there."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, own in rows.groupby(["family", "low", "high"], sort=False):
             own = own.drop_duplicates("set_id")
-            ids = own["set_id"].to_numpy()
-            root = linked_sets([unpack_keys(g) for g in own["grams"]], similarity)
+            ids, root = own["set_id"].to_numpy(), roots(own)
             moved = root != np.arange(len(root))
             found.append(pd.DataFrame({"a": ids[root[moved]], "b": ids[moved]}))
         return pd.concat(found)
@@ -249,6 +292,37 @@ def _links(docs: DataFrame, listed: DataFrame, families: DataFrame, n: int, simi
     return met.groupBy("part").applyInPandas(link, "a long, b long")
 
 
+def _finer_families(listed: DataFrame, families: DataFrame, similarity: int, block_sets: int) -> DataFrame:
+    """Split families that hang together by common passages alone."""
+    sets = listed.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+
+    def roots(own: pd.DataFrame) -> np.ndarray:
+        bits = np.frombuffer(b"".join(own["sketch"]), np.uint64).reshape(len(own), 2, SKETCH_BITS // 64)
+        return lowest_reached(alike(own["n_shingles"].to_numpy(), bits, similarity))
+
+    return connected_components(_connect(_in_blocks(sets, families, block_sets), roots))
+
+
+def _links(docs: DataFrame, listed: DataFrame, families: DataFrame, n: int, similarity: int,
+           block_sets: int) -> DataFrame:
+    """Links (a, b) that connect the sets of each family."""
+    chosen = listed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(
+        families.select(F.col("node").alias("set_id")), "set_id")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, bounds in text_slices(batch):
+                grams, ends = gram_sets(data, bounds, n)
+                packed = [pack_keys(grams[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(grams, ends).view(np.int64)),
+                                                  pa.array(packed, pa.binary())], names=["set_id", "grams"])
+
+    texts = docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select("text")
+    sets = texts.mapInArrow(cut, "set_id long, grams binary")
+    return _connect(_in_blocks(sets, families, block_sets),
+                    lambda own: linked_sets([unpack_keys(g) for g in own["grams"]], similarity))
+
+
 def near_duplicates(docs: DataFrame, n: int = WORDS, similarity: int = SIMILARITY,
                     block_sets: int = BLOCK_SETS) -> DataFrame:
     """Group texts whose sets of word n-grams are similar: doc_id, n_shingles (size
@@ -267,6 +341,7 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, similarity: int = SIMILARIT
     listed = spark.read.parquet(f"{path}/sets")
     filled = listed.where("n_shingles > 0")
     families = connected_components(_family_edges(docs, n, similarity))
+    families = _finer_families(filled, families, similarity, block_sets)
     groups = connected_components(_links(docs, filled, families, n, similarity, block_sets))
     first = filled.groupBy("set_id").agg(F.min("doc_id").alias("first")).join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
