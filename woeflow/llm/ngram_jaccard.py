@@ -1,21 +1,20 @@
 """Exact near-duplicate groups by the Jaccard similarity of word n-grams.
 
-N-grams are hashed, and the order of the hashes is the global order. Each text's
-set is cut along that order into vertical fragments. Similar sets differ in so
-few n-grams that at least one fragment is the same in both, so sets that share
-a fragment form families, and no link lies outside them. Within a family the
-overlap of two sets is counted fragment by fragment and summed for each pair.
-
-Families that only a common passage holds together are split first, by small
-sketches of the sets. Texts with the same set are one node from the start. Only families meet in a
+The global order of n-grams runs from rare to common, by the number of sets that
+hold them. Two linked sets differ in few n-grams, so the first one that they share
+stands near the front of both. Sets that share such a front n-gram form families,
+and no link lies outside them; a common passage stands at the end of the order and
+holds no family together. Within a family the order is cut into vertical fragments,
+the overlap of two sets is counted fragment by fragment and summed for each pair.
+
+Texts with the same set are one node from the start. Only families meet in a
 task, in blocks of bounded size, and a task returns the links that connect its
 sets, not all pairs; components of these links are the groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,12 +34,8 @@ SIMILARITY = 80
 #: Sets of a family that meet others in one task, and columns counted at once.
 BLOCK_SETS = 1024
 FRAGMENT_COLUMNS = 2048
-#: Fragment keys that a task gathers before it passes them on.
-KEYS_AT_ONCE = 1 << 20
-
-#: Bits of a set's sketch, and the size class (a power of two) from which sets are thinned for it.
-SKETCH_BITS = 1024
-THIN_LEVEL = 8
+#: N-grams that a task gathers before it passes them on.
+GRAMS_AT_ONCE = 1 << 20
 
 #: An n-gram is known by this many bits of its hash.
 GRAM_BITS = 52
@@ -60,98 +55,13 @@ def set_ids(grams: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return scramble(row_sums(scramble(grams), ends) + np.diff(ends).astype(np.uint64))
 
 
-@lru_cache(maxsize=256)
-def fragment_plan(level: int, similarity: int) -> tuple[int, bool]:
-    """Fragments for sets of 2^level to 2^(level+1) n-grams, and whether single
-    n-grams are needed as keys.
-
-    They are not if fragments of two or more outnumber the n-grams in which linked
-    sets can differ by six standard deviations.
-    """
-    apart = (100 - similarity) / similarity
-    pieces = max(2, int((2 << level) / (4 if apart < 0.18 else 2.6)))
-    sizes = (1 << level) * np.array([1, 1.25, 1.5, 1.75, 2])
-    mean = sizes / pieces
-    large = pieces * (1 - np.exp(-mean) * (1 + mean))
-    return pieces, bool((large - apart * sizes < 3 * np.sqrt(pieces)).any())
-
-
-def fragment_keys(grams: np.ndarray, ends: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the sets' fragments: (keys, set numbers, whether a key may found a family).
-
-    Sets of similar size are cut alike; a set near the lower end of its size class
-    is also cut as the class below. If x is the smaller of two linked sets, they
-    differ in at most (1 - t) / t * |x| n-grams. x has more fragments than that, so
-    one is untouched. Fragments of one n-gram are shared by chance; they found a
-    family only for a set that has too few others.
-    """
-    size = np.diff(ends)
-    most_apart = (100 - similarity) * size // similarity
-    level = np.floor(np.log2(np.maximum(size, 1))).astype(np.int64)
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool))]
-    for used in np.unique(np.concatenate([level, level - 1])).tolist():
-        # Partners of a set in the class below have at least its size times the similarity.
-        below = (level == used + 1) & (similarity * size < 100 << (used + 1))
-        sets = np.flatnonzero(((level == used) & (most_apart > 0)) | below)
-        if used < 0 or not len(sets):
-            continue
-        pieces, singles = fragment_plan(used, similarity)
-        lengths = size[sets]
-        own = np.repeat(sets, lengths)
-        gram = ragged_take(grams, ends[:-1][sets], lengths)
-        piece = (gram >> np.uint64(GRAM_BITS - 32)) * np.uint64(pieces) >> np.uint64(32)
-        first = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (own[1:] != own[:-1])))
-        held, owner = np.diff(np.append(first, len(gram))), own[first]
-        key = scramble(np.add.reduceat(scramble(gram), first) + piece[first] * np.uint64(64) + np.uint64(used))
-        enough = np.bincount(owner[held > 1], minlength=len(size)) > most_apart
-        founds = (held > 1) | ~enough[owner]
-        keep = founds | singles
-        found.append((key[keep], owner[keep], founds[keep]))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
-
-
-def sketches(grams: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Two parity bitmaps of each set, for partners of its own size class and of
-    the next one: a bit says whether an odd number of n-grams falls on it.
-
-    Two bitmaps differ in no more bits than the sets differ in n-grams. Large sets
-    are thinned to 256 to 512 n-grams first, by hash, alike for a class.
-    """
-    size, rows = np.diff(ends), len(ends) - 1
-    level = np.floor(np.log2(np.maximum(size, 1))).astype(np.int64)
-    mixed = scramble(grams)
-    out = []
-    for up in (0, 1):
-        thin = np.repeat(np.maximum(level + up - THIN_LEVEL, 0), size).astype(np.uint64)
-        kept = mixed & ((np.uint64(1) << thin) - np.uint64(1)) == 0
-        slot = np.repeat(np.arange(rows) * SKETCH_BITS, size)[kept] + (mixed[kept] >> np.uint64(40)).astype(np.int64) % SKETCH_BITS
-        odd = np.bincount(slot, minlength=rows * SKETCH_BITS).reshape(rows, SKETCH_BITS) & 1
-        out.append(np.packbits(odd.astype(bool), axis=1).view(np.uint64))
-    return np.stack(out, axis=1)
-
-
-def alike(size: np.ndarray, sketch: np.ndarray, similarity: int) -> np.ndarray:
-    """Whether each two sets may be linked, by their sizes and sketches. Linked sets
-    of a thinned class are told apart with a chance below one in a thousand million."""
-    level = np.floor(np.log2(size)).astype(np.int64)
-    out = np.zeros((len(size), len(size)), bool)
-    for at in np.unique(level).tolist():
-        own, below = np.flatnonzero(level == at), np.flatnonzero(level == at - 1)
-        both = np.concatenate([own, below])
-        bits = np.concatenate([sketch[own, 0], sketch[below, 1]])
-        apart = np.zeros((len(own), len(both)), np.int32)
-        for word in range(bits.shape[1]):
-            apart += np.bitwise_count(bits[:len(own), None, word] ^ bits[None, :, word])
-        small = np.minimum(size[own][:, None], size[both][None])
-        large = np.maximum(size[own][:, None], size[both][None])
-        most = (100 - similarity) / similarity * small
-        if at > THIN_LEVEL:
-            most = most / (1 << (at - THIN_LEVEL))
-            most = most + 6 * np.sqrt(most) + 6
-        fits = (apart <= most) & (100 * small >= similarity * large)
-        out[np.ix_(own, both)] = fits
-        out[np.ix_(both, own)] |= fits.T
-    return out
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for x in columns:
+        new[1:] |= x[1:] != x[:-1]
+    return new
 
 
 def lowest_reached(linked: np.ndarray) -> np.ndarray:
@@ -172,68 +82,104 @@ def _list_sets(docs: DataFrame, n: int) -> DataFrame:
             for rows, data, bounds in text_slices(batch):
                 grams, ends = gram_sets(data, bounds, n)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(np.diff(ends)), pa.array(set_ids(grams, ends).view(np.int64)),
-                     pa.array([x.tobytes() for x in sketches(grams, ends)], pa.binary())],
-                    names=["doc_id", "n_shingles", "set_id", "sketch"])
+                    [rows.column("doc_id"), pa.array(np.diff(ends)), pa.array(set_ids(grams, ends).view(np.int64))],
+                    names=["doc_id", "n_shingles", "set_id"])
 
-    return docs.mapInArrow(listed, "doc_id long, n_shingles long, set_id long, sketch binary")
+    return docs.mapInArrow(listed, "doc_id long, n_shingles long, set_id long")
 
 
-def _family_edges(docs: DataFrame, n: int, similarity: int) -> DataFrame:
-    """Edges (a, b) between sets that share a fragment."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _grams_by_range(docs: DataFrame, n: int, parts: int) -> DataFrame:
+    """The n-grams of all sets, dealt out by ranges of their hashes. ``owners`` numbers
+    the row's ``sets`` and their ``sizes``."""
 
-    def pack(keys: np.ndarray, nodes: np.ndarray, founds: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(keys)
-        keys, nodes, founds = keys[order], nodes[order], founds[order]
-        edges, rows = range_edges(keys, parts), []
+    def pack(grams: np.ndarray, sizes: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
+        owner = np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)
+        order = np.argsort(grams)
+        grams, owner = grams[order], owner[order]
+        edges, rows = range_edges(grams << np.uint64(64 - GRAM_BITS), parts), []
         for part, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
             if a < b:
-                sets, local = np.unique(nodes[a:b], return_inverse=True)
-                rows.append((part, pack_keys(keys[a:b]), local.astype(np.uint32).tobytes(), sets.tobytes(),
-                             np.packbits(founds[a:b]).tobytes()))
+                own, local = np.unique(owner[a:b], return_inverse=True)
+                rows.append((part, pack_keys(grams[a:b]), local.astype(np.uint32).tobytes(), sets[own].tobytes(),
+                             sizes[own].astype(np.uint32).tobytes()))
         return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)],
-                                          names=["part", "keys", "nodes", "sets", "founds"])
+                                          names=["part", "grams", "owners", "sets", "sizes"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, held, seen = [], 0, np.zeros(0, np.uint64)
         for batch in batches:
             for _, data, bounds in text_slices(batch):
                 grams, ends = gram_sets(data, bounds, n)
-                ids = set_ids(grams, ends)
-                keys, owner, founds = fragment_keys(grams, ends, similarity)
+                ids, size = set_ids(grams, ends), np.diff(ends)
                 # Copies of a set that this task has lately met bring nothing new.
                 fresh = np.zeros(len(ids), bool)
                 fresh[np.unique(ids, return_index=True)[1]] = True
-                fresh &= ~np.isin(ids, seen)
+                fresh &= ~np.isin(ids, seen) & (size > 0)
                 seen = np.concatenate([seen, ids[fresh]])
-                chosen = fresh[owner]
-                gathered.append((keys[chosen], ids[owner[chosen]], founds[chosen]))
-                held += int(chosen.sum())
-                if held >= KEYS_AT_ONCE:
+                gathered.append((grams[np.repeat(fresh, size)], size[fresh], ids[fresh]))
+                held += int(size[fresh].sum())
+                if held >= GRAMS_AT_ONCE:
                     yield pack(*map(np.concatenate, zip(*gathered, strict=True)))
                     gathered, held, seen = [], 0, seen[:0]
         if held:
             yield pack(*map(np.concatenate, zip(*gathered, strict=True)))
 
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [unpack_keys(k) for k in rows["keys"]]
-        founds = np.concatenate([np.unpackbits(np.frombuffer(f, np.uint8), count=len(k)).astype(bool)
-                                 for k, f in zip(keys, rows["founds"], strict=True)])
-        nodes = np.concatenate([np.frombuffer(s, np.int64)[np.frombuffer(o, np.uint32)]
-                                for o, s in zip(rows["nodes"], rows["sets"], strict=True)])
-        keys = np.concatenate(keys)
-        order = np.argsort(keys)
-        keys, nodes, founds = keys[order], nodes[order], founds[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        size = np.diff(np.append(first, len(keys)))
-        lead = np.repeat(np.minimum.reduceat(nodes, first), size)
-        alive = np.repeat(np.logical_or.reduceat(founds, first), size)
-        pairs = pd.DataFrame({"a": lead, "b": nodes})[alive & (lead != nodes)]
-        return pairs.drop_duplicates()
-
-    packed = docs.select("text").mapInArrow(cut, "part long, keys binary, nodes binary, sets binary, founds binary")
-    return packed.groupBy("part").applyInPandas(meet, "a long, b long")
+    return docs.select("text").mapInArrow(cut, "part long, grams binary, owners binary, sets binary, sizes binary")
+
+
+def _family_edges(docs: DataFrame, n: int, similarity: int) -> DataFrame:
+    """Edges (a, b) between sets that share one of their rarest n-grams.
+
+    Of two linked sets, either lacks at most 100 - ``similarity`` hundredths of the
+    other. So the first n-gram in the global order
+    that both hold has no more than that many before it, in either set.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def share(rows: pd.DataFrame) -> pd.DataFrame:
+        """N-grams of two sets or more: how many hold each, and the lowest of them."""
+        owners = [np.frombuffer(o, np.uint32) for o in rows["owners"]]
+        grams = np.concatenate([unpack_keys(g) for g in rows["grams"]])
+        sets = np.concatenate([np.frombuffer(s, np.uint64)[o] for o, s in zip(owners, rows["sets"], strict=True)])
+        sizes = np.concatenate([np.frombuffer(s, np.uint32)[o] for o, s in zip(owners, rows["sizes"], strict=True)])
+        order = np.argsort(grams)
+        ascending = grams[order]
+        same = ascending[1:] == ascending[:-1]
+        order = order[np.append(same, False) | np.append(False, same)]
+        order = order[np.lexsort((sets[order], grams[order]))]
+        grams, sets, sizes = grams[order], sets[order], sizes[order]
+        fresh = _changes(grams, sets)
+        grams, sets, sizes = grams[fresh], sets[fresh], sizes[fresh]
+        first = np.flatnonzero(_changes(grams))
+        held = np.diff(np.append(first, len(grams)))
+        count, lead = np.repeat(held, held).astype(np.uint32), np.repeat(sets[first], held)
+        order = np.flatnonzero(count > 1)
+        order = order[np.argsort(sets[order])]
+        sets, sizes, count, lead = sets[order], sizes[order], count[order], lead[order]
+        edges = range_edges(sets, parts)
+        return pd.DataFrame([(home, pack_keys(sets[a:b]), sizes[a:b].tobytes(), count[a:b].tobytes(), lead[a:b].tobytes())
+                             for home, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b],
+                            columns=["home", "sets", "sizes", "counts", "leads"])
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        """Tie each set to the lowest holder of each n-gram at its front."""
+        sets = np.concatenate([unpack_keys(s) for s in rows["sets"]])
+        sizes, count = (np.frombuffer(b"".join(rows[c]), np.uint32).astype(np.int64) for c in ("sizes", "counts"))
+        lead = np.frombuffer(b"".join(rows["leads"]), np.uint64)
+        order = np.lexsort((lead, count, sets))
+        sets, sizes, count, lead = sets[order], sizes[order], count[order], lead[order]
+        first = np.flatnonzero(_changes(sets))
+        held = np.diff(np.append(first, len(sets)))
+        # N-grams that no other set holds come first; equals in the order share a place.
+        place = sizes - np.repeat(held, held) + np.arange(len(sets)) - np.repeat(first, held)
+        tie = np.flatnonzero(_changes(sets, count, lead))
+        front = tie[100 * place[tie] <= (100 - similarity) * sizes[tie]]
+        front = front[lead[front] != sets[front]]
+        return pd.DataFrame({"a": lead[front].view(np.int64), "b": sets[front].view(np.int64)}).drop_duplicates()
+
+    shared = _grams_by_range(docs, n, parts).groupBy("part").applyInPandas(
+        share, "home long, sets binary, sizes binary, counts binary, leads binary")
+    return shared.groupBy("home").applyInPandas(choose, "a long, b long")
 
 
 def linked_sets(sets: list[np.ndarray], similarity: int) -> np.ndarray:
@@ -277,14 +223,14 @@ def _in_blocks(sets: DataFrame, families: DataFrame, block_sets: int) -> DataFra
         "part", F.pmod(F.xxhash64("family", "low", "high"), F.lit(4 * parts)))
 
 
-def _connect(met: DataFrame, roots: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
-    """Edges (a, b) that tie each set of a block pair to its root there."""
+def _connect(met: DataFrame, similarity: int) -> DataFrame:
+    """Edges (a, b) that tie each set of a block pair to the lowest one that links lead to there."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, own in rows.groupby(["family", "low", "high"], sort=False):
             own = own.drop_duplicates("set_id")
-            ids, root = own["set_id"].to_numpy(), roots(own)
+            ids, root = own["set_id"].to_numpy(), linked_sets([unpack_keys(g) for g in own["grams"]], similarity)
             moved = root != np.arange(len(root))
             found.append(pd.DataFrame({"a": ids[root[moved]], "b": ids[moved]}))
         return pd.concat(found)
@@ -292,17 +238,6 @@ def _connect(met: DataFrame, roots: Callable[[pd.DataFrame], np.ndarray]) -> Dat
     return met.groupBy("part").applyInPandas(link, "a long, b long")
 
 
-def _finer_families(listed: DataFrame, families: DataFrame, similarity: int, block_sets: int) -> DataFrame:
-    """Split families that hang together by common passages alone."""
-    sets = listed.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-
-    def roots(own: pd.DataFrame) -> np.ndarray:
-        bits = np.frombuffer(b"".join(own["sketch"]), np.uint64).reshape(len(own), 2, SKETCH_BITS // 64)
-        return lowest_reached(alike(own["n_shingles"].to_numpy(), bits, similarity))
-
-    return connected_components(_connect(_in_blocks(sets, families, block_sets), roots))
-
-
 def _links(docs: DataFrame, listed: DataFrame, families: DataFrame, n: int, similarity: int,
            block_sets: int) -> DataFrame:
     """Links (a, b) that connect the sets of each family."""
@@ -319,8 +254,7 @@ def _links(docs: DataFrame, listed: DataFrame, families: DataFrame, n: int, simi
 
     texts = docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select("text")
     sets = texts.mapInArrow(cut, "set_id long, grams binary")
-    return _connect(_in_blocks(sets, families, block_sets),
-                    lambda own: linked_sets([unpack_keys(g) for g in own["grams"]], similarity))
+    return _connect(_in_blocks(sets, families, block_sets), similarity)
 
 
 def near_duplicates(docs: DataFrame, n: int = WORDS, similarity: int = SIMILARITY,
@@ -341,7 +275,6 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, similarity: int = SIMILARIT
     listed = spark.read.parquet(f"{path}/sets")
     filled = listed.where("n_shingles > 0")
     families = connected_components(_family_edges(docs, n, similarity))
-    families = _finer_families(filled, families, similarity, block_sets)
     groups = connected_components(_links(docs, filled, families, n, similarity, block_sets))
     first = filled.groupBy("set_id").agg(F.min("doc_id").alias("first")).join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
