@@ -459,3 +459,34 @@ def pooling_scores(bins: DataFrame, by: list[str] | None = None) -> DataFrame:
     out = out.withColumn("cum_bad_rate", safe_ratio("cum_bad", "cum_total"))
     return out.select(*by, "clus_num", "f_standalone", "f_combine", "f_loss", "cum_bad",
                       "cum_total", "cum_bad_rate")
+
+
+# --------------------------------------------------------------------------
+# Review of stored bins
+
+def bad_rate_trends(bins: DataFrame) -> DataFrame:
+    """Whether the bad rate of each variable's numeric bins only rises or only falls.
+
+    ``bins`` has var_name, clus_num, total and bad. The NULL bin (0) and empty
+    bins are skipped, and rates are compared as exact fractions. ``trend`` is
+    rising, falling, flat or mixed; ``breaks`` lists the bins where the rate turns
+    against its latest change. A variable without filled bins is flat.
+    """
+    filled = (F.col("clus_num") > 0) & (F.col("total") > 0)
+    in_order = Window.partitionBy("var_name").orderBy("clus_num")
+    bad, total = (F.col(c).cast("decimal(18,0)") for c in ("bad", "total"))
+    step = F.signum(bad * F.lag(total).over(in_order) - F.lag(bad).over(in_order) * total).cast("int")
+    latest = F.last(F.when(F.col("step") != 0, F.col("step")), ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, -1))
+    steps = bins.where(filled).withColumn("step", step).withColumn("latest", latest)
+    found = steps.groupBy("var_name").agg(
+        F.count("*").cast("int").alias("n_bins"),
+        F.coalesce(F.max(F.col("step") > 0), F.lit(False)).alias("rises"),
+        F.coalesce(F.max(F.col("step") < 0), F.lit(False)).alias("falls"),
+        F.array_sort(F.collect_list(F.when(F.col("step") == -F.col("latest"), F.col("clus_num").cast("int")))).alias("breaks"))
+    trend = (F.when(F.col("rises") & F.col("falls"), "mixed").when(F.col("rises"), "rising")
+             .when(F.col("falls"), "falling").otherwise("flat"))
+    return (bins.select("var_name").distinct().join(found, "var_name", "left")
+            .select("var_name", F.coalesce("n_bins", F.lit(0)).alias("n_bins"), trend.alias("trend"),
+                    (trend != "mixed").alias("monotone"),
+                    F.coalesce("breaks", F.array().cast("array<int>")).alias("breaks")))

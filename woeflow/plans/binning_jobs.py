@@ -126,6 +126,16 @@ def apply_analyst_bins_job(spark: SparkSession, folder: str) -> DataFrame:
                         "woe", "iv").orderBy("var_name", "clus_num")
 
 
+def bin_monotonic_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell analysts which accepted numeric bins break the trend of the bad rate,
+    so that they can revisit them before encoding."""
+    ws = Workspace(spark, folder)
+    specs = compile_registry(replay_bin_edits(spark, ws.bin_edits, work_path(spark, "bin-registry")))
+    numeric = [name for name, spec in specs.items() if spec.var_type == "NUM"]
+    stats = stored_bin_statistics(train_rows(ws), specs, TARGET)
+    return B.bad_rate_trends(stats.where(F.col("var_name").isin(numeric)))
+
+
 def _catalog_variables(ws: Workspace, model_only: bool) -> list[tuple[str, str]]:
     cols = set(ws.applications.columns)
     cat = ws.var_catalog.where(F.col("var_type").isin("NUM", "CAT"))
