@@ -129,6 +129,17 @@ def test_language_model_base_is_exact_and_beaten(spark):
     assert all(r["n_known"] == 0 and math.isfinite(r["score"]) for r in empty)
 
 
+def test_scores_do_not_depend_on_the_size_of_the_filter(spark):
+    docs = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
+    train = docs.where("doc_id % 5 > 0")
+    roomy, tight, tiny = ({r["doc_id"]: r["score"] for r in lm_scoring.score_texts(
+        docs, lm_scoring.fit(train, filter_bits=bits)).collect()} for bits in (1 << 28, 1 << 20, 1 << 10))
+    assert len(roomy) == docs.count() and tight.keys() == tiny.keys() == roomy.keys()
+    # A filter now and then takes an unseen n-gram for a seen one, the roomy one too.
+    assert tiny == pytest.approx(roomy, rel=0.02)
+    assert tight == pytest.approx(roomy, rel=0.02)
+
+
 def test_filter_counts_are_bounds():
     rng = np.random.default_rng(1)
     keys, counts = rng.integers(0, 1 << 63, 20_000, dtype=np.uint64), rng.geometric(0.2, 20_000)

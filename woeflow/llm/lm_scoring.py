@@ -4,8 +4,9 @@ Word and word-pair counts are summed over the whole training corpus. A count is
 stored as its level on a logarithmic scale: the n-gram enters the filter once
 for every level up to its own. A reader finds a count by asking for level after
 level until the filter says no. The filter has a fixed size, so it can be
-broadcast whatever the corpus; if the n-grams don't fit, the rarest are left out
-and their words are scored by the shorter n-gram.
+broadcast whatever the corpus. N-grams that don't fit, the rarest, are written to
+a table cut into key ranges; texts ask it for what the filter can't tell, so a
+score does not depend on the filter's size.
 
 Beside it, an exact word table gives the add-one score that the model is
 measured against: its head is broadcast, its tail is joined.
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +37,14 @@ HEAD_WORDS = 500_000
 PAIR_WEIGHT = 0.3
 #: Tokens that a task counts before it passes sums on.
 COUNT_AT_ONCE = 1 << 20
+#: Text bytes that a task scores at once.
+SCORE_BYTES = 1 << 20
 
 END = np.uint64(0x5EED0F7E57E4D)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _LEVEL = np.uint64(0xA0761D6478BD642F)
+#: Written n-grams are told apart by the upper 48 bits of their hash.
+_DROPPED_BITS = np.uint64(16)
 
 
 def count_levels(highest: int = 1 << 62, growth: float = 1.1) -> np.ndarray:
@@ -50,6 +56,8 @@ def count_levels(highest: int = 1 << 62, growth: float = 1.1) -> np.ndarray:
 
 
 LEVELS = count_levels()
+#: Smallest and largest count of a level; level 0 stands for an unseen n-gram.
+LOW, HIGH = np.insert(LEVELS, 0, 0), np.append(np.insert(LEVELS[1:] - 1, 0, 0), LEVELS[-1] - 1)
 
 
 def tokens_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,19 +71,27 @@ def tokens_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 class FrequencyFilter:
     """Levels of n-gram counts in bit arrays, one for each of some equal key
-    ranges. An entry sets three bits of one 64-bit word, so a question reads one word."""
+    ranges. An entry sets three bits of one 64-bit word, so a question reads one word.
+    ``least`` has the lowest level that each range holds, 0 if it holds all n-grams."""
 
-    def __init__(self, segments: np.ndarray):
+    def __init__(self, segments: np.ndarray, least: np.ndarray | None = None):
         self.segments = segments  # (ranges, words)
+        self.least = np.zeros(len(segments), np.int64) if least is None else least
+
+    @staticmethod
+    def least_level(counts: np.ndarray, size: int) -> int:
+        """Lowest level that fits in ``size`` words with all above it; 0 if all n-grams fit."""
+        tally = np.bincount(np.searchsorted(LEVELS, counts, side="right"), minlength=len(LEVELS) + 1)
+        entries = np.cumsum((tally * np.arange(len(LEVELS) + 1))[::-1])[::-1]
+        fits = np.flatnonzero(entries <= size * 64 // BITS_PER_ENTRY)
+        return int(fits[0]) if len(fits) else len(LEVELS) + 1
 
     @staticmethod
     def build(keys: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
         """Array of ``size`` words with the most frequent n-grams that fit."""
         out = np.zeros(size, np.uint64)
         level = np.searchsorted(LEVELS, counts, side="right")
-        tally = np.bincount(level, minlength=len(LEVELS) + 1) * np.arange(len(LEVELS) + 1)
-        fits = np.flatnonzero(np.cumsum(tally[::-1])[::-1] <= size * 64 // BITS_PER_ENTRY)
-        keep = level >= max(1, fits[0] if len(fits) else len(LEVELS) + 1)
+        keep = level >= max(1, FrequencyFilter.least_level(counts, size))
         keys, level, step = keys[keep], level[keep], 1
         while len(keys):
             np.bitwise_or.at(out, *FrequencyFilter._place(keys, step, size))
@@ -95,28 +111,37 @@ class FrequencyFilter:
         word, bits = self._place(keys, step, self.segments.shape[1])
         return self.segments[row, word] & bits == bits
 
-    def counts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Smallest and largest count that each n-gram can have by its level; both
-        0 if the filter doesn't hold it."""
+    def levels(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Level of each n-gram, 0 if the filter doesn't hold it, and whether only
+        the written n-grams can tell it."""
         level, row = np.zeros(len(keys), np.int64), range_of(keys, len(self.segments))
         left = np.arange(len(keys))
         for step in range(1, 9):
             left = left[self._held(keys[left], row[left], step)]
             level[left] = step
-        # An n-gram is held at all levels up to its own, so higher ones can be halved.
+        # An n-gram is held at all levels up to its own, so higher ones can be halved. Three levels
+        # in a row must be held: a single wrong yes would lead far up.
         above = np.full(len(left), len(LEVELS))
         while len(left) and (level[left] + 1 < above).any():
             middle = (level[left] + above) // 2
-            held = self._held(keys[left], row[left], middle) & (middle > level[left])
+            held = middle > level[left]
+            for below in range(3):
+                held &= self._held(keys[left], row[left], middle - below)
             level[left], above = np.where(held, middle, level[left]), np.where(held, above, np.maximum(middle, level[left] + 1))
-        low = np.where(level > 0, LEVELS[level - 1], 0)
-        return low, np.where(level > 0, np.append(LEVELS, LEVELS[-1])[level] - 1, 0)
+        return level, level < self.least[row]
+
+    def counts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Smallest and largest count that each n-gram can have by its level; both
+        0 if the filter doesn't hold it."""
+        level, _ = self.levels(keys)
+        return LOW[level], HIGH[level]
 
 
 @dataclass
 class LanguageModel:
     """``head`` and ``head_counts``: the most frequent words, in ascending hash
-    order; ``rest``: rows (word, n) of all others."""
+    order; ``rest``: rows (word, n) of all others. ``rare``: the n-grams that the
+    filter has no room for, one row (part, keys, levels) for each key range."""
 
     n_tokens: int
     n_words: int
@@ -124,6 +149,7 @@ class LanguageModel:
     head: np.ndarray
     head_counts: np.ndarray
     rest: DataFrame
+    rare: DataFrame
 
 
 def fit(docs: DataFrame, filter_bits: int = FILTER_BITS, head_words: int = HEAD_WORDS) -> LanguageModel:
@@ -166,19 +192,26 @@ def fit(docs: DataFrame, filter_bits: int = FILTER_BITS, head_words: int = HEAD_
             sums.append(sum_by_key([unpack_keys(k) for k in own["keys"]],
                                    [np.frombuffer(c, np.uint32).astype(np.int64) for c in own["counts"]]))
         (words, counts), (pairs, pair_counts) = sums
-        bits = FrequencyFilter.build(np.concatenate([words, pairs]), np.concatenate([counts, pair_counts]), size)
+        keys, all_counts = np.concatenate([words, pairs]), np.concatenate([counts, pair_counts])
+        bits, least = FrequencyFilter.build(keys, all_counts, size), FrequencyFilter.least_level(all_counts, size)
+        level = np.searchsorted(LEVELS, all_counts, side="right")
+        rare = np.flatnonzero(level < least)
+        rare = rare[np.argsort(keys[rare])]
         return pd.DataFrame({"part": [rows["part"].iloc[0]], "n_words": [len(words)], "n_tokens": [int(counts.sum())],
-                             "words": [pack_keys(words)], "counts": [counts.tobytes()], "bits": [bits.tobytes()]})
+                             "words": [pack_keys(words)], "counts": [counts.tobytes()], "bits": [bits.tobytes()],
+                             "least": [least], "keys": [pack_keys(keys[rare] >> _DROPPED_BITS)],
+                             "levels": [level[rare].astype(np.uint16).tobytes()]})
 
     path = work_path(spark, "word-counts")
     (docs.select("text").mapInArrow(count, "part long, kind long, keys binary, counts binary")
-     .groupBy("part").applyInPandas(merge, "part long, n_words long, n_tokens long, words binary, counts binary, bits binary")
+     .groupBy("part").applyInPandas(merge, "part long, n_words long, n_tokens long, words binary, counts binary, "
+                                           "bits binary, least long, keys binary, levels binary")
      .write.parquet(path))
     merged = spark.read.parquet(path)
-    segments = np.zeros((ranges, size), np.uint64)
+    segments, least_held = np.zeros((ranges, size), np.uint64), np.zeros(ranges, np.int64)
     n_tokens = n_words = 0
-    for row in merged.select("part", "n_words", "n_tokens", "bits").toArrow().to_pylist():
-        segments[row["part"]] = np.frombuffer(row["bits"], np.uint64)
+    for row in merged.select("part", "n_words", "n_tokens", "bits", "least").toArrow().to_pylist():
+        segments[row["part"]], least_held[row["part"]] = np.frombuffer(row["bits"], np.uint64), row["least"]
         n_words, n_tokens = n_words + row["n_words"], n_tokens + row["n_tokens"]
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +233,37 @@ def fit(docs: DataFrame, filter_bits: int = FILTER_BITS, head_words: int = HEAD_
     head = listed.where(F.col("n") > least).toArrow()
     keys, counts = head["word"].to_numpy().view(np.uint64), head["n"].to_numpy()
     order = np.argsort(keys)
-    return LanguageModel(n_tokens, n_words, FrequencyFilter(segments), keys[order], counts[order],
-                         listed.where(F.col("n") <= least))
+    return LanguageModel(n_tokens, n_words, FrequencyFilter(segments, least_held), keys[order], counts[order],
+                         listed.where(F.col("n") <= least), merged.select("part", "keys", "levels"))
+
+
+def _chances(word: np.ndarray, before: np.ndarray, pair: np.ndarray, mass: float, pair_weight: float) -> np.ndarray:
+    """Log10 chance of tokens by the levels of the word, the word before and the pair."""
+    together = LOW[pair]
+    share = together / np.maximum(np.maximum(HIGH[before], together), 1)
+    return np.log10(pair_weight * share + (1 - pair_weight) * ((LOW[word] + 1) / mass))
+
+
+def _pack_open(tokens: np.ndarray) -> bytes:
+    """Binary form of four rows of small numbers, byte plane by byte plane."""
+    return np.ascontiguousarray(tokens.astype("<u4", order="C").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpack_open(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(4, -1).astype(np.int64)
+
+
+def _look_up(rare: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+    """Levels of the n-grams that slices of texts ask of one key range."""
+    keys = np.concatenate([np.zeros(0, np.uint64), *map(unpack_keys, rare["keys"])])
+    levels = np.concatenate([np.zeros(0, np.uint16), *(np.frombuffer(x, np.uint16) for x in rare["levels"])])
+    found = []
+    for packed in asked["data"]:
+        wanted = unpack_keys(packed)
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        found.append(np.where(keys[at] == wanted, levels[at], 0).astype(np.uint16).tobytes())
+    return pd.DataFrame({"row": asked["row"], "part": asked["part"], "data": found})
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
@@ -220,39 +282,70 @@ def score_texts(docs: DataFrame, model: LanguageModel, pair_weight: float = PAIR
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, head, head_counts = shared.value
+        first = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for rows, data, bounds in text_slices(batch):
+            for rows, data, bounds in text_slices(batch, limit=SCORE_BYTES):
                 words, pairs, ends = tokens_of(data, bounds)
                 codes, distinct = pd.factorize(words)
                 at = np.minimum(np.searchsorted(head, distinct), max(len(head) - 1, 0))
                 n = np.where(head[at] == distinct, head_counts[at], 0) if len(head) else np.zeros(len(distinct), np.int64)
-                low, high = held.counts(distinct)
-                single = ((low + 1) / mass)[codes]
                 pair_codes, distinct_pairs = pd.factorize(pairs)
-                together = held.counts(distinct_pairs)[0][pair_codes]
-                before = np.maximum(np.insert(high[codes][:-1], 0, 0), together)
-                starts = ends[:-1]
-                before[starts] = max(int(held.counts(np.array([END]))[1][0]), 1)
-                share = together / np.maximum(before, 1)
-                chance = np.log10(pair_weight * share + (1 - pair_weight) * single)
+                (level, ask), (pair_level, ask_pair) = held.levels(distinct), held.levels(distinct_pairs)
+                # N-grams to look up stand as numbers above all levels.
+                asked = np.unique(np.concatenate([distinct[ask], distinct_pairs[ask_pair]]))
+                level[ask] = len(LOW) + np.searchsorted(asked, distinct[ask])
+                pair_level[ask_pair] = len(LOW) + np.searchsorted(asked, distinct_pairs[ask_pair])
+                # Before a text's first word stands the end of another; a slice's last token is one.
+                before = np.insert(codes[:-1], 0, codes[-1])
+                tokens = np.stack([level[codes], level[before], pair_level[pair_codes]])
+                is_open = (tokens >= len(LOW)).any(axis=0)
+                chance = np.zeros(len(words))
+                chance[~is_open] = _chances(*tokens[:, ~is_open], mass, pair_weight)
                 known = n[codes] > 0
                 tail = ~known
                 sums = row_sums(np.where(known, np.log10(n + 1.0)[codes], 0.0), ends)
                 tails = np.concatenate([[0], np.cumsum(tail)])[ends]
                 yield pa.RecordBatch.from_arrays([
+                    pa.array(first + np.arange(len(rows))), pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.binary()),
                     rows.column("doc_id"), pa.array(np.diff(ends)), pa.array(row_sums(known.astype(np.int64), ends)),
                     pa.array(sums), pa.array(row_sums(chance, ends)),
                     pa.ListArray.from_arrays(pa.array(tails, pa.int32()), pa.array(words[tail].view(np.int64)))],
-                    names=["doc_id", "n_tokens", "n_known", "base", "score", "tail"])
-
+                    names=names)
+                if len(asked):
+                    edges = range_edges(asked, len(held.segments))
+                    row = np.repeat(np.arange(len(rows)), np.diff(ends))[is_open]
+                    sent = [(-1, _pack_open(np.vstack([np.diff(row, prepend=0), tokens[:, is_open]])))]
+                    sent += [(r, pack_keys(asked[a:b] >> _DROPPED_BITS))
+                             for r, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(sent), first)), *(pa.array(x) for x in zip(*sent, strict=True)),
+                        *(pa.nulls(len(sent), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
+                                                           pa.list_(pa.int64())))], names=names)
+                first += len(rows)
+
+    def finish(parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values("part")
+        row, *tokens = _unpack_open(parts["data"].iloc[0])
+        found = np.concatenate([np.arange(len(LOW)), *(np.frombuffer(x, np.uint16) for x in parts["data"].iloc[1:])])
+        row = np.cumsum(row)
+        sums = np.bincount(row, _chances(*(found[t] for t in tokens), mass, pair_weight))
+        own = np.unique(row)
+        return pd.DataFrame({"row": parts["row"].iloc[0] + own, "chance": sums[own]})
+
+    names = ["row", "part", "data", "doc_id", "n_tokens", "n_known", "base", "score", "tail"]
     path = work_path(spark, "scored")
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-     .mapInArrow(score, "doc_id long, n_tokens long, n_known long, base double, score double, tail array<long>")
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
+     .mapInArrow(score, "row long, part long, data binary, doc_id long, n_tokens long, n_known long, base double, "
+                        "score double, tail array<long>").write.parquet(path))
     shared.unpersist()
-    scored = spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    scored, sent = written.where("part is null"), written.where("part is not null").select("row", "part", "data")
+    found = (model.rare.groupBy("part").cogroup(sent.where("part >= 0").groupBy("part"))
+             .applyInPandas(_look_up, "row long, part long, data binary"))
+    opened = sent.where("part < 0").unionByName(found).groupBy("row").applyInPandas(finish, "row long, chance double")
     rare = (scored.select("row", F.explode("tail").alias("word")).join(model.rest, "word")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("gain")))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(opened, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        (F.col("base") + F.coalesce("gain", F.lit(0.0)) - F.col("n_tokens") * float(total)).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("gain", F.lit(0.0)) - F.col("n_tokens") * float(total)).alias("base_score"),
+        (F.col("score") + F.coalesce("chance", F.lit(0.0))).alias("score"))
