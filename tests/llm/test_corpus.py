@@ -181,3 +181,16 @@ def test_page_text(spark):
         spark.createDataFrame(odd, "page_id long, url string, html string")).collect()}
     assert rows[1]["text"] == "A & B\nOne, two three. Four\nFive is here, and more words follow it."
     assert rows[1]["n_chars"] == len(rows[1]["text"]) and rows[2]["text"] == "" and len(rows) == 5
+
+
+@pytest.mark.parametrize(("source", "texts"), [
+    ("<head><title>t</title><meta x><body><p>one</p>", ["one"]),
+    ("<head><title>t</title><style>s</style><p>one</p>", ["one"]),
+    ("<head><title>t</title></head><body><p>one</p></body>", ["one"]),
+    ('<p>one <svg class="x"/>two</p><svg><text>s</text></svg><p>three</p>', ["one two", "three"]),
+    *((f"<p>one</p><{tag}><p>two</p>", ["one", "two"])
+      for tag in ("noscript", "template", "svg", "iframe", "object", "canvas", "title", "select")),
+    *((f"<p>one</p><{tag}><p>two</p>", ["one"]) for tag in ("script", "style", "textarea")),
+])
+def test_skipped_elements_end_where_they_should(source, texts):
+    assert [t for t in html_text.Page(source).text if t] == texts

@@ -25,7 +25,9 @@ from pyspark.sql import types as T
 from woeflow.llm.boosting import Trees, fit_trees
 
 #: Elements whose content is never text.
-SKIPPED = "script|style|noscript|template|svg|iframe|object|canvas|head|select|textarea"
+SKIPPED = frozenset("script style noscript template svg iframe object canvas title select textarea".split())
+#: Those that reach to the end of the page if they are never closed; of the others, only the tag is skipped then.
+OPEN_ENDED = frozenset("script style textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var".split())
@@ -33,9 +35,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>",
     re.S | re.I)
+_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in SKIPPED}
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -61,6 +63,7 @@ class Page:
         self.parent, self.kind, self.purpose = [-1], [KIND["html"]], [(0,) * len(PURPOSES)]
         self.text, self.linked = [""], [0]
         tags, nodes, links, run, run_links, at = ["html"], [0], 0, [], 0, 0
+        never_closed = set()
 
         def add(kind: int, purpose: tuple, text: str = "", linked: int = 0) -> int:
             self.parent.append(nodes[-1])
@@ -85,19 +88,30 @@ class Page:
             links -= tags[k:].count("a")
             del tags[k:], nodes[k:]
 
-        for m in _TOKEN.finditer(source):
+        while m := _TOKEN.search(source, at):
             if m.start() > at:
                 run.append(source[at:m.start()])
                 if links:
                     run_links += m.start() - at
             at = m.end()
-            tag = (m[3] or m[6] or "").lower()
-            if not tag:
+            tag, named_by = (m[2] or m[5] or "").lower(), m[3] or m[6] or ""
+            # The head shows no text beside its skipped elements, and may end without a tag.
+            if not tag or tag == "head":
                 continue
-            if m[2] or m[5]:
+            if m[1] or m[4]:
                 if tag in tags[1:]:
                     close(len(tags) - 1 - tags[::-1].index(tag))
                 continue
+            if tag in SKIPPED:
+                if (tag == "svg" and named_by.endswith("/")) or tag in never_closed:
+                    continue
+                if end := _END[tag].search(source, at):
+                    at = end.end()
+                elif tag in OPEN_ENDED:
+                    at = len(source)
+                else:
+                    never_closed.add(tag)
+                continue
             if tag in VOID:
                 run.append(" ")
                 continue
@@ -114,7 +128,7 @@ class Page:
                 if other in tags[inner:]:
                     close(len(tags) - 1 - tags[::-1].index(other))
             flush()
-            named = {w.lower() for v in _NAMED.findall(m[4] or m[7] or "") for w in _WORDS.findall(v)}
+            named = {w.lower() for v in _NAMED.findall(named_by) for w in _WORDS.findall(v)}
             nodes.append(add(KIND.get(tag, KIND["div"]), tuple(int(bool(named & p)) for p in PURPOSES)))
             tags.append(tag)
         if at < len(source):
