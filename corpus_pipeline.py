@@ -26,7 +26,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Drop documents in no known language."""
     model = language_id.fit(docs.select("text", "lang"))
     judged = language_id.identify(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), model)
-    return judged.where(F.col("lang_pred") != language_id.UNKNOWN).select("_row.*")
+    return judged.where("fits").select("_row.*")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,9 @@ Every language has a codeword of bits. One binary classifier for each bit is
 fitted on byte n-grams; a text's language is the one whose codeword costs the
 classifiers least, weighted by how sure they are. A few wrong bits still lead to the right
 language, and two codewords of almost equal cost mark a text as ambiguous.
+
+Codewords only tell the learned languages apart. Whether a text is in any of them
+is told by how common its n-grams are there, against labelled texts held out.
 """
 
 from __future__ import annotations
@@ -26,6 +29,11 @@ RIDGE = 0.3
 #: A text is ambiguous if the best language is no likelier than this.
 AMBIGUOUS_BELOW = 0.55
 UNKNOWN = "und"
+#: Share of held-out texts that set the limit, as a few hold keys or noise, the room
+#: above them, and the held-out texts needed to set one.
+USUAL_SHARE = 0.998
+STRANGE_ROOM = 0.03
+LEAST_HELD_OUT = 50
 
 
 def codewords(n: int, seed: int = 7) -> np.ndarray:
@@ -50,6 +58,12 @@ class LanguageModel:
     code: np.ndarray
     weights: np.ndarray
     offset: np.ndarray
+    profiles: np.ndarray
+    rarest: float
+
+    def fits(self, x: np.ndarray) -> np.ndarray:
+        """Whether each row's n-grams are common enough in one of the languages."""
+        return _rarity(x, self.profiles) <= self.rarest
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of the best language of each row, and its share of belief."""
@@ -62,6 +76,22 @@ class LanguageModel:
         return best, belief[np.arange(len(x)), best]
 
 
+def _rarity(x: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """Mean rarity of each row's n-grams in the language where they are most common."""
+    return (x @ profiles).min(axis=1) / np.maximum(x.sum(axis=1), 1e-6)
+
+
+def _learn_rarity(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Rarity of n-grams by language, and the limit for texts in one of them. Too
+    few texts set no limit."""
+    held = np.arange(len(y)) % 5 == 0
+    shares = np.stack([x[~held & (y == k)].sum(axis=0) + 1e-3 for k in range(y.max() + 1)], axis=1)
+    profiles = -np.log(shares / shares.sum(axis=0)).astype(np.float32)
+    if held.sum() < LEAST_HELD_OUT:
+        return profiles, np.inf
+    return profiles, float(np.quantile(_rarity(x[held], profiles), USUAL_SHARE)) + STRANGE_ROOM
+
+
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     """Fit on rows with ``text`` and ``lang``; null texts and labels are left out.
     None if nothing is left."""
@@ -76,32 +106,37 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     middle = x.mean(axis=0)
     a, b = (x - middle) * weight, code[y] * weight
     solved = np.linalg.solve(a.T @ a + RIDGE * np.eye(FEATURES), a.T @ b).astype(np.float32)
-    return LanguageModel(languages.tolist(), code, solved, -middle @ solved)
+    return LanguageModel(languages.tolist(), code, solved, -middle @ solved, *_learn_rarity(x, y))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` to every row.
+    """Add ``lang_pred``, ``score`` (0 to 1), ``ambiguous`` and ``fits`` (whether the
+    text looks like a learned language at all) to every row.
 
     Only ``text`` is read. A null text or one without a letter is ``und`` with
-    score 0; so is every text if there is no model. Columns of these names are replaced.
+    score 0 and doesn't fit; so is every text if there is no model. Columns of these names are replaced.
     """
-    docs = docs.drop("lang_pred", "score", "ambiguous").withColumn(
+    docs = docs.drop("lang_pred", "score", "ambiguous", "fits").withColumn(
         "_letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     own = [f for f in docs.schema.fields if f.name != "_letters"]
     schema = T.StructType([*own, T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType()), T.StructField("ambiguous", T.BooleanType())])
+                           T.StructField("score", T.DoubleType()), T.StructField("ambiguous", T.BooleanType()),
+                           T.StructField("fits", T.BooleanType())])
     names = np.array([*(model.languages if model else []), UNKNOWN], object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, bounds in text_slices(batch):
                 readable = rows.column("_letters").to_numpy(zero_copy_only=False)
-                best, belief = np.full(len(rows), len(names) - 1), np.zeros(len(rows))
+                best, belief, fits = np.full(len(rows), len(names) - 1), np.zeros(len(rows)), np.zeros(len(rows), bool)
                 if model:
-                    found, sure = model.predict(language_features(data, bounds))
+                    x = language_features(data, bounds)
+                    found, sure = model.predict(x)
+                    fits = readable & model.fits(x)
                     best, belief = np.where(readable, found, best), np.where(readable, sure, 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [*[rows.column(f.name) for f in own], pa.array(names[best], pa.string()),
-                     pa.array(belief.astype(np.float64)), pa.array(belief < AMBIGUOUS_BELOW)], names=schema.names)
+                     pa.array(belief.astype(np.float64)), pa.array(belief < AMBIGUOUS_BELOW),
+                     pa.array(fits)], names=schema.names)
 
     return docs.mapInArrow(predict, schema)
