@@ -4,8 +4,8 @@ The global order of n-grams runs from rare to common, by the number of sets that
 hold them. Two linked sets differ in few n-grams, so the first one that they share
 stands near the front of both. Sets that share such a front n-gram form families,
 and no link lies outside them; a common passage stands at the end of the order and
-holds no family together. Within a family the order is cut into vertical fragments,
-the overlap of two sets is counted fragment by fragment and summed for each pair.
+holds no family together. Within a block of a family the shared n-grams, in the order
+in which they first appear there, are cut into vertical fragments; the overlap of two sets is counted fragment by fragment and summed for each pair.
 
 Texts with the same set are one node from the start. Only families meet in a
 task, in blocks of bounded size, and a task returns the links that connect its
@@ -185,8 +185,8 @@ def _family_edges(docs: DataFrame, n: int, similarity: int) -> DataFrame:
 def linked_sets(sets: list[np.ndarray], similarity: int) -> np.ndarray:
     """For each set, the smallest number of a set that links lead to.
 
-    The overlaps of all pairs are counted in vertical fragments of the sets'
-    common order and summed.
+    The overlaps of all pairs are counted in vertical fragments of the n-grams,
+    in the order in which they first appear in ``sets``, and summed.
     """
     size = np.array([len(s) for s in sets], np.int64)
     grams, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
