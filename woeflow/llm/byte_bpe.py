@@ -16,9 +16,9 @@ so far end inside a character, and only whole characters are passed on.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Arcs, neighbouring tokens and pieces of text that a worker remembers; beyond it they are found anew.
 ARC_LIMIT = 300_000
 PAIR_LIMIT = 500_000
-PIECE_LIMIT = 200_000
+PIECE_LIMIT = 400_000
 #: Pieces of more characters are encoded each time they occur.
 PIECE_LENGTH = 64
 #: Bytes of a piece after which certain tokens are emitted.
@@ -56,6 +56,11 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
+#: Next state (times 256), the single byte's token, and the longer tokens that end here, longest
+#: first: length, id and what is known of the tokens before it.
+Arc = tuple[int, int, tuple[tuple[int, int, dict[int, bool]], ...]]
+
+
 class Transducer:
     """Encodes byte strings by the ranks of a vocabulary that holds all single bytes."""
 
@@ -79,13 +84,15 @@ class Transducer:
         self.goes_on = [node in inner for node in range(len(self.depth))]
         self.left_half: dict[int, int] = {}
         self.right_half: dict[int, int] = {}
-        self.pairs: dict[int, bool] = {}
         self._start()
 
     def _start(self) -> None:
         self.numbers = {(0,): 0}
         self.states = [(0,)]
-        self.arcs: dict[int, tuple[int, tuple[tuple[int, int], ...]]] = {}
+        self.arcs: dict[int, Arc] = {}
+        #: For each token, whether it may follow the tokens met before it; and how many answers there are.
+        self.after: dict[int, dict[int, bool]] = {}
+        self.pairs = 0
 
     def merge(self, piece: bytes, below: int) -> list[int]:
         """Merge the adjacent pair of lowest rank, the leftmost first, until none below ``below`` is left."""
@@ -133,16 +140,17 @@ class Transducer:
                 return True
         return False
 
-    def _arc(self, state: int, byte: int) -> tuple[int, tuple[tuple[int, int], ...]]:
-        """Make the arc for ``byte``: the next state, and length and id of the tokens that end
-        here, longest first. The last place of each state is the root, where a token may begin."""
-        nodes = [self.children[node << 8 | byte] for node in self.states[state] if node << 8 | byte in self.children]
+    def _arc(self, state: int, byte: int) -> Arc:
+        """Make the arc for ``byte``. The last place of each state is the root, where a token may begin."""
+        places = self.states[state >> 8]
+        nodes = [self.children[node << 8 | byte] for node in places if node << 8 | byte in self.children]
         key = (*[node for node in nodes if self.goes_on[node]], 0)
         number = self.numbers.setdefault(key, len(self.states))
         if number == len(self.states):
             self.states.append(key)
-        ends = tuple([(self.depth[node], self.token_at[node]) for node in nodes if self.token_at[node] >= 0])
-        arc = self.arcs[state << 8 | byte] = number, ends
+        ends = [(self.depth[node], self.token_at[node]) for node in nodes if self.token_at[node] >= 0]
+        longer = tuple([(length, token, self.after.setdefault(token, {})) for length, token in ends[:-1]])
+        arc = self.arcs[state | byte] = number << 8, ends[-1][1], longer
         return arc
 
     def _path(self, last: list[int], end: int) -> list[int]:
@@ -155,7 +163,7 @@ class Transducer:
 
     def _certain(self, last: list[int], state: int) -> int:
         """The latest position that the tokens of all open places pass through."""
-        ends = {len(last) - 1 - self.depth[node] for node in self.states[state]}
+        ends = {len(last) - 1 - self.depth[node] for node in self.states[state >> 8]}
         while len(ends) > 1:
             end = max(ends)
             ends = ends - {end} | {end - self.length[last[end]]}
@@ -165,11 +173,9 @@ class Transducer:
         """Ids of one piece of text. A piece that is a token as a whole is that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.arcs) > ARC_LIMIT:
+        if len(self.arcs) > ARC_LIMIT or self.pairs > PAIR_LIMIT:
             self._start()
-        if len(self.pairs) > PAIR_LIMIT:
-            self.pairs.clear()
-        arcs, pairs = self.arcs, self.pairs
+        arcs = self.arcs
         out, last, state = [], [-1], 0
         for start in range(0, len(piece), EMIT_EVERY):
             if start:
@@ -177,26 +183,31 @@ class Transducer:
                 out += self._path(last, end)
                 last = last[end:]
             for byte in piece[start:start + EMIT_EVERY]:
-                state, ends = arcs.get(state << 8 | byte) or self._arc(state, byte)
-                for length, token in ends:
-                    pair = last[-length] << 32 | token
-                    if pair not in pairs:
-                        pairs[pair] = self._may_follow(last[-length], token)
-                    if pairs[pair]:
+                state, single, longer = arcs.get(state | byte) or self._arc(state, byte)
+                for length, token, after in longer:
+                    fits = after.get(last[-length])
+                    if fits is None:
+                        fits = after[last[-length]] = self._may_follow(last[-length], token)
+                        self.pairs += 1
+                    if fits:
                         last.append(token)
                         break
+                else:
+                    # One token must end here, so if no longer one does, it is the byte itself.
+                    last.append(single)
         return out + self._path(last, len(last) - 1)
 
 
 class _Pieces(dict):
-    """Ids of the pieces met lately. When full, it keeps those that come up again."""
+    """Ids of the pieces met lately, as 32-bit integers in bytes, so that those of a text are
+    joined at once. When full, it keeps the pieces that come up again."""
 
     def __init__(self, transducer: Transducer):
         super().__init__()
         self.transducer, self.before = transducer, {}
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self.before.get(piece) or tuple(self.transducer.encode(piece.encode()))
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.before.get(piece) or array("i", self.transducer.encode(piece.encode())).tobytes()
         if len(piece) <= PIECE_LENGTH:
             self[piece] = ids
         return ids
@@ -218,7 +229,7 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         self.pieces.make_room()
-        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, self.split.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split.findall(text))), np.int32)
 
 
 @lru_cache(maxsize=1)
