@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from woeflow.llm.sentencepiece_codec import (build_tokenizer, decode_documents, encode_documents, parse_model,
                                              read_file, tokenizer_path)
 from woeflow.llm.token_counts import PairMerger, count_tokens
-from woeflow.llm.token_file import open_sequences, read_tokens, sequence, write_tokens
+from woeflow.llm.token_file import as_uri, open_sequences, read_tokens, sequence, word_encoder, write_tokens
 
 #: Made up for the test: spaces, marks, special strings and characters without a piece.
 LETTERS = list("aBetTr's.,!|<>  \n\té́語9_-▁Σσ…")
@@ -88,3 +88,28 @@ def test_token_files_hold_every_id_in_order(spark, docs, texts):
     ids, mask = sequence(open_sequences(first["path"]), 2)
     assert len(ids) == 64 and mask.all() and ids.tolist() == [x for own in want for x in own][128:192]
     assert read_tokens(write_tokens(docs.limit(0), content)).count() == 0
+
+
+def test_every_sequence_is_found_by_its_number(spark):
+    content = read_file(tokenizer_path("word_bpe_49k.json")).decode()
+    # Long and short texts, so that batches fill up in the middle of a text.
+    texts = [" ".join(f"w{i * k % 977}" for k in range(3000 if i % 40 == 0 else 37 * i % 90)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = Tokenizer.from_str(content)
+    want = np.concatenate([[*e.ids, 1] for e in library.encode_batch(texts, add_special_tokens=False)])
+    for file in write_tokens(docs, content, length=8).collect():
+        own, reader = want[file["start"]:file["start"] + file["n_ids"]], open_sequences(file["path"])
+        assert reader.num_record_batches > 2
+        found = [sequence(reader, k) for k in range(-(-len(own) // 8))]
+        ids, mask = (np.concatenate(x) for x in zip(*found, strict=True))
+        assert mask.sum() == len(own) and (ids[:len(own)] == own).all() and mask[:len(own)].all()
+
+
+def test_token_files_refuse_other_tokenizers():
+    with pytest.raises(ValueError, match="must end words"):
+        word_encoder(read_file(tokenizer_path("byte_bpe_50k.json")).decode())
+
+
+def test_folders_become_addresses():
+    assert as_uri("s3a://bucket/a") == "s3://bucket/a" and as_uri("hdfs://h/a") == "hdfs://h/a"
+    assert as_uri("file:/a/b") == as_uri("/a/b") == "file:///a/b"

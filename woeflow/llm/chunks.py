@@ -15,8 +15,10 @@ import pandas as pd
 
 from woeflow.llm.textops import ragged_take, span_hashes
 
-#: Chunks kept by a worker; the store starts anew beyond it, so memory is bounded.
-STORE_LIMIT = 1_000_000
+#: Memory that a worker's store may take; it starts anew beyond it.
+STORE_BYTES = 96 << 20
+#: What a chunk takes beside its values, measured.
+CHUNK_BYTES = 600
 
 
 #: Byte classes of the pair tables: each ASCII byte, and 128 for all others.
@@ -64,7 +66,7 @@ class ChunkStore:
     """
 
     def __init__(self, joined: np.ndarray, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 fold_case: bool = False, limit: int = STORE_LIMIT):
+                 fold_case: bool = False, limit: int = STORE_BYTES):
         self.joined, self.encode, self.fold_case, self.limit = joined, encode, fold_case, limit
         self._reset()
 
@@ -76,7 +78,7 @@ class ChunkStore:
 
     def look_up(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of each chunk of the texts, and the texts' bounds in them."""
-        if len(self.numbers) > self.limit:
+        if CHUNK_BYTES * len(self.numbers) + self.flat.nbytes > self.limit:
             self._reset()
         starts, ends, chunk_bounds = cut(data, bounds, self.joined)
         codes, distinct = pd.factorize(span_hashes(data, starts, ends, self.fold_case))

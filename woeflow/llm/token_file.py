@@ -3,8 +3,8 @@
 ``write_tokens`` encodes documents in ascending id order and packs their ids,
 without gaps, into sequences of one length. Each task writes one Arrow file
 whose batches hold two fixed-size-list columns, ``ids`` and ``mask`` (1: a token,
-0: filling at the end), so that a memory map finds sequence i at a computed
-offset without copying. A second, small Arrow file beside it lists the
+0: filling at the end). All batches but the last have the same number of sequences, so
+that a memory map finds sequence i at a computed offset without copying. A second, small Arrow file beside it lists the
 documents and their lengths. Files lie in shared storage and carry a name of
 their own for each attempt, so a task that runs twice leaves no half-read file
 in the list; the list of files, one row each, is what later steps read.
@@ -12,7 +12,9 @@ in the list; the list of files, one row each, is what later steps read.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -54,6 +56,10 @@ def word_encoder(tokenizer_json: str) -> Callable[[np.ndarray, np.ndarray], tupl
     process keeps it, and the chunks it has met, from task to task."""
     from tokenizers import Tokenizer
 
+    settings = json.loads(tokenizer_json)
+    steps = [step["type"] for step in (settings["normalizer"] or {}).get("normalizers", [])]
+    if settings["model"].get("end_of_word_suffix") != "</w>" or steps != ["NFC", "Replace", "Lowercase"]:
+        raise ValueError("the tokenizer must end words with </w>, ignore case and drop white space")
     tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +80,7 @@ def as_uri(folder: str) -> str:
     """A folder's address in the form that Arrow's file systems take."""
     if folder.startswith("file:"):
         folder = "/" + folder[len("file:"):].lstrip("/")
+    folder = re.sub("^s3[an]:", "s3:", folder)
     return folder if "://" in folder else f"file://{os.path.abspath(folder)}"
 
 
@@ -82,7 +89,7 @@ class _SequenceWriter:
 
     def __init__(self, path: str, id_type: pa.DataType, length: int):
         self.length, self.id_type = length, id_type
-        self.schema = pa.schema([("ids", pa.list_(id_type, length)), ("mask", pa.list_(pa.bool_(), length))])
+        self.schema = pa.schema([("ids", pa.list_(id_type, length)), ("mask", pa.list_(pa.uint8(), length))])
         where, name = fs.FileSystem.from_uri(path)
         self.sink = where.open_output_stream(name)
         self.writer = pa.ipc.new_file(self.sink, self.schema)
@@ -92,15 +99,16 @@ class _SequenceWriter:
     def add(self, ids: np.ndarray) -> None:
         self.rest.append(ids)
         self.held += len(ids)
-        if self.held >= self.length * SEQUENCES_PER_BATCH:
-            self._write(self.held - self.held % self.length)
+        whole = self.length * SEQUENCES_PER_BATCH
+        if self.held >= whole:
+            self._write(self.held - self.held % whole)
 
     def _write(self, n: int) -> None:
         ids = np.concatenate(self.rest)
         self.rest, self.held = [ids[n:]], len(ids) - n
         filled = np.zeros(-(-n // self.length) * self.length, self.id_type.to_pandas_dtype())
         filled[:min(n, len(ids))] = ids[:n]
-        mask = np.arange(len(filled)) < len(ids[:n])
+        mask = (np.arange(len(filled)) < len(ids[:n])).astype(np.uint8)
         columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (filled, mask)]
         batch = pa.record_batch(columns, schema=self.schema)
         for at in range(0, len(batch), SEQUENCES_PER_BATCH):
@@ -170,12 +178,11 @@ def open_sequences(path: str) -> pa.ipc.RecordBatchFileReader:
 
 
 def sequence(reader: pa.ipc.RecordBatchFileReader, index: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and mask of sequence ``index`` of a file. The ids are a view of the
-    file's memory."""
+    """Ids and mask of sequence ``index`` of a file, as views of the file's memory."""
     batch = reader.get_batch(index // SEQUENCES_PER_BATCH)
     at = index % SEQUENCES_PER_BATCH
     ids, mask = (batch.column(name)[at].values for name in ("ids", "mask"))
-    return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
+    return ids.to_numpy(), mask.to_numpy()
 
 
 def read_tokens(files: DataFrame) -> DataFrame:
@@ -205,7 +212,7 @@ def _document_crcs(reader: pa.ipc.RecordBatchFileReader, lengths: np.ndarray) ->
     doc, left, crc = 0, int(lengths[0]), 0
     for k in range(reader.num_record_batches):
         batch = reader.get_batch(k)
-        mask = batch.column("mask").flatten().to_numpy(zero_copy_only=False)
+        mask = batch.column("mask").flatten().to_numpy().astype(bool)
         ids = memoryview(batch.column("ids").flatten().to_numpy()[mask].astype("<u4")).cast("B")
         at = 0
         while at < len(ids):
