@@ -23,34 +23,38 @@ LEAST_QUALITY = 0.1
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language."""
+    """Drop documents in no known language, also those without a text or without a letter."""
     model = language_id.fit(docs.select("text", "lang"))
     judged = language_id.identify(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), model)
     return judged.where("fits").select("_row.*")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose nearest labelled texts are of low quality."""
+    """Drop documents whose nearest labelled texts are of low quality. A null text is judged as
+    an empty one."""
     model = quality.fit(docs.select("doc_id", "text"), read_table(spark, folder, "labels"))
     judged = quality.score_quality(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), model)
     return judged.where(F.col("score") >= LEAST_QUALITY).select("_row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each id.
-    Rows without an id stay."""
+    """Keep one document of each group of near duplicates. Of rows alike in id and text one
+    stays; different texts that share an id stay together. Rows without an id stay, and so do
+    null and empty texts."""
     groups = ngram_jaccard.near_duplicates(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    kept = docs.join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+    return (kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+            .unionByName(docs.where("doc_id is null")))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark. Null and empty texts hold none."""
     return decontaminate.remove_passages(docs, read_table(spark, folder, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the SentencePiece ids of each document."""
+    """Add the SentencePiece ids of each document; null and empty texts have none."""
     return sentencepiece_codec.encode_documents(docs, read_file(tokenizer_path(PIECE_MODEL)))
 
 
