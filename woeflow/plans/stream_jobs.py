@@ -16,8 +16,12 @@ from woeflow.plans.scoring_jobs import DEPLOYED_MODEL
 from woeflow.session import work_path
 from woeflow.sources.tables import Workspace, stream_source
 from woeflow.streaming.arrival import run_feature_arrival
+from woeflow.streaming.intake import run_daily_intake
 from woeflow.streaming.scoring import run_application_scoring
 
+#: Files that the daily intake takes in at once.
+INTAKE_FILES = 200
+
 
 def feature_arrival_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, late rows, distinct keys and latest load per recall date and
@@ -56,3 +60,8 @@ def score_application_stream_job(spark: SparkSession, folder: str) -> DataFrame:
                                    f"{root}/checkpoint", file_glob=only)
 
 
+def daily_intake_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per day and channel, published once a day is complete; later arrivals stay apart."""
+    source, only = stream_source(spark, folder, "applications")
+    return run_daily_intake(spark, source, Workspace(spark, folder).applications.schema, work_path(spark, "daily-intake"),
+                            file_glob=only, max_files_per_trigger=INTAKE_FILES)
