@@ -258,19 +258,24 @@ def union_dictionaries_job(spark: SparkSession, folder: str) -> DataFrame:
     return long_dict.unionByName(prof_dict)
 
 
-def build_feature_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide modelling table: every mapped long feature under its V2 name, filled
-    by group, fully outer-joined with cleaned profiles of valid samples, with
-    side marks."""
-    ws = Workspace(spark, folder)
-    cells = A.first_cells(ws.factor_values, ws.factor_names, "V2")
+def long_feature_table(ws: Workspace) -> DataFrame:
+    """One row per sample with every mapped long feature under its V2 name, filled by feature group."""
+    mapping = ws.factor_names.where(F.col("version") == "V2").select(
+        F.col("internal_name").alias("feature"), "outside_name").distinct()
     # At most one row for each line of the name mapping.
-    groups = {r["feature"]: r["type"] for r in cells.groupBy("feature").agg(F.min("type").alias("type")).collect()}
-    wide = A.pivot_cells(cells, sorted(groups))
-    outside = {r["internal_name"]: r["outside_name"] for r in ws.factor_names.where(
-        (F.col("version") == "V2") & F.col("internal_name").isin(*GROUP_INDICATORS.values())).collect()}
+    groups = {r["outside_name"]: r["type"] for r in A.feature_dictionary(ws.factor_values).join(mapping, "feature")
+              .groupBy("outside_name").agg(F.min("type").alias("type")).collect()}
+    wide = A.pivot_cells(A.first_cells(ws.factor_values, ws.factor_names, "V2"), sorted(groups))
+    outside = {r["feature"]: r["outside_name"] for r in mapping.where(F.col("feature").isin(*GROUP_INDICATORS.values())).collect()}
     indicators = {g: outside[i] for g, i in GROUP_INDICATORS.items() if outside.get(i) in groups}
-    return A.merge_feature_sources(clean_profiles(ws), A.fill_by_feature_group(wide, indicators, groups))
+    return A.fill_by_feature_group(wide, indicators, groups)
+
+
+def build_feature_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide modelling table: every mapped long feature, fully outer-joined with cleaned
+    profiles of valid samples, with side marks."""
+    ws = Workspace(spark, folder)
+    return A.merge_feature_sources(clean_profiles(ws), long_feature_table(ws))
 
 
 def collect_client_samples_job(spark: SparkSession, folder: str) -> DataFrame:
