@@ -33,6 +33,8 @@ FILTER_BITS = 1 << 28
 BITS_PER_ENTRY = 12
 #: Words whose exact counts are broadcast; the others' are joined.
 HEAD_WORDS = 500_000
+#: Step between the levels of counts. Larger steps leave room for more n-grams.
+GROWTH = 1.3
 #: Weight of the word pair beside the single word.
 PAIR_WEIGHT = 0.3
 #: Tokens that a task counts before it passes sums on.
@@ -43,12 +45,12 @@ SCORE_BYTES = 1 << 20
 END = np.uint64(0x5EED0F7E57E4D)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _LEVEL = np.uint64(0xA0761D6478BD642F)
-#: Written n-grams are told apart by the upper 48 bits of their hash.
+#: Word pairs, and all written n-grams, are told apart by the upper 48 bits of their hash.
 _DROPPED_BITS = np.uint64(16)
 
 
-def count_levels(highest: int = 1 << 62, growth: float = 1.1) -> np.ndarray:
-    """Smallest count of each level: 1, 2, 3 and so on, then a tenth more each time."""
+def count_levels(highest: int = 1 << 62, growth: float = GROWTH) -> np.ndarray:
+    """Smallest count of each level, each at least ``growth`` times the one before."""
     edges = [1]
     while edges[-1] < highest:
         edges.append(max(edges[-1] + 1, int(np.ceil(edges[-1] * growth))))
@@ -66,7 +68,8 @@ def tokens_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     words, ends = word_hashes(data, bounds)
     words = np.insert(words, ends[1:], END)
     before = np.insert(words[:-1], 0, END) if len(words) else words
-    return words, scramble(before * _PAIR + words), ends + np.arange(len(ends))
+    pairs = scramble(before * _PAIR + words) >> _DROPPED_BITS << _DROPPED_BITS
+    return words, pairs, ends + np.arange(len(ends))
 
 
 class FrequencyFilter:
@@ -336,7 +339,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, pair_weight: float = PAIR
     path = work_path(spark, "scored")
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .mapInArrow(score, "row long, part long, data binary, doc_id long, n_tokens long, n_known long, base double, "
-                        "score double, tail array<long>").write.parquet(path))
+                        "score double, tail array<long>").write.option("compression", "zstd").parquet(path))
     shared.unpersist()
     written = spark.read.parquet(path)
     scored, sent = written.where("part is null"), written.where("part is not null").select("row", "part", "data")
