@@ -43,16 +43,28 @@ def test_early_emission_changes_nothing(monkeypatch, ranks, library):
     monkeypatch.setattr(byte_bpe, "EMIT_EVERY", 5)
     monkeypatch.setattr(byte_bpe, "ARC_LIMIT", 50)
     monkeypatch.setattr(byte_bpe, "PAIR_LIMIT", 50)
-    monkeypatch.setattr(byte_bpe, "PIECE_LIMIT", 10)
     rng, own = np.random.default_rng(4), byte_bpe.Encoder(byte_bpe.read_ranks(ranks))
     for _ in range(400):
         text = "".join(rng.choice(["a", "ab", "the", "ion", "é", "un", "x", "re"], rng.integers(1, 60)))
-        assert own.encode(text).tolist() == library.encode_ordinary(text)
+        assert own.transducer.encode(text.encode()) == library.encode_ordinary(text)
+
+
+def test_texts_cut_into_words_keep_their_ids(monkeypatch, ranks, library):
+    monkeypatch.setattr(byte_bpe, "PAIR_LIMIT", 3000)
+    monkeypatch.setattr(byte_bpe, "BLOCK_PIECES", 7)
+    rng = np.random.default_rng(5)
+    parts = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x00", "'", "'s", "'ll", "the", "Ion", "é", "12", "٣", ".", "(", "--",
+             "語", "x" * 80]
+    texts = ["", *("".join(rng.choice(parts, rng.integers(1, 30))) for _ in range(3000))]
+    bounds = np.cumsum([0, *(len(text.encode()) for text in texts)])
+    for own in [byte_bpe.Encoder(byte_bpe.read_ranks(ranks)), byte_bpe.Encoder(byte_bpe.read_ranks(ranks), f"(?:{byte_bpe.SPLIT})")]:
+        ids, ends = own.encode(np.frombuffer("".join(texts).encode(), np.uint8), bounds)
+        assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [*map(library.encode_ordinary, texts)]
 
 
 def test_stream_passes_on_whole_characters():
     rng = np.random.default_rng(6)
-    single = {i: bytes([i]) for i in range(256)}
+    single = byte_bpe.token_table({bytes([i]): i for i in range(256)})
     for data in ["aé語👩‍🚀z".encode(), b"\xe2\x82A\xff\xc0\x80\xed\xa0\x80", *(rng.integers(0, 256, 40, np.uint8).tobytes() for _ in range(300))]:
         stream = byte_bpe.TextStream(single)
         parts = [stream.feed([b]) for b in data]

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,18 +25,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from woeflow.llm.chunks import CLASSES, ChunkStore
 from woeflow.llm.textops import text_slices
 
 #: How texts are split before merging: English contractions, then runs of letters, of
 #: digits and of other marks, each with a space in front, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Arcs, neighbouring tokens and pieces of text that a worker remembers; beyond it they are found anew.
+#: Arcs and neighbouring tokens that a worker remembers; beyond it they are found anew.
 ARC_LIMIT = 300_000
 PAIR_LIMIT = 500_000
-PIECE_LIMIT = 400_000
-#: Pieces of more characters are encoded each time they occur.
+#: Memory for the words that a worker remembers.
+WORD_BYTES = 192 << 20
+#: Pieces of more bytes are encoded one by one, the others many at once.
 PIECE_LENGTH = 64
+#: Pieces encoded at once.
+BLOCK_PIECES = 1 << 16
 #: Bytes of a piece after which certain tokens are emitted.
 EMIT_EVERY = 4096
 #: Ids decoded at once.
@@ -61,13 +65,32 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 Arc = tuple[int, int, tuple[tuple[int, int, dict[int, bool]], ...]]
 
 
+class _Known:
+    """Numbers by key, in sorted arrays, so that many are looked up at once."""
+
+    def __init__(self):
+        self.keys, self.values = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int64)
+
+    def find(self, keys: np.ndarray, make: Callable[[int], int]) -> np.ndarray:
+        """The number of each key; ``make`` gives those not met before."""
+        at = np.searchsorted(self.keys, keys)
+        new = np.unique(keys[self.keys[at] != keys])
+        if len(new):
+            places = np.searchsorted(self.keys, new)
+            self.values = np.insert(self.values, places, [make(key) for key in new.tolist()])
+            self.keys = np.insert(self.keys, places, new)
+            at = np.searchsorted(self.keys, keys)
+        return self.values[at]
+
+
 class Transducer:
     """Encodes byte strings by the ranks of a vocabulary that holds all single bytes."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {i: token for token, i in ranks.items()}
-        self.length = {i: len(token) for token, i in ranks.items()}
+        self.length = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.length[list(ranks.values())] = [len(token) for token in ranks]
         if any(bytes([b]) not in ranks for b in range(256)):
             raise ValueError("the vocabulary must hold every single byte")
         self.children: dict[int, int] = {}
@@ -93,6 +116,10 @@ class Transducer:
         #: For each token, whether it may follow the tokens met before it; and how many answers there are.
         self.after: dict[int, dict[int, bool]] = {}
         self.pairs = 0
+        #: The same for many pieces at once: arcs as next state and place in ``ends``, where the tokens that
+        #: end there follow each other, longest first; and answers for pairs of tokens.
+        self.known_arcs, self.known_pairs = _Known(), _Known()
+        self.ends = array("q")
 
     def merge(self, piece: bytes, below: int) -> list[int]:
         """Merge the adjacent pair of lowest rank, the leftmost first, until none below ``below`` is left."""
@@ -158,7 +185,7 @@ class Transducer:
         path = []
         while end > 0:
             path.append(last[end])
-            end -= self.length[last[end]]
+            end -= len(self.bytes_of[last[end]])
         return path[::-1]
 
     def _certain(self, last: list[int], state: int) -> int:
@@ -166,7 +193,7 @@ class Transducer:
         ends = {len(last) - 1 - self.depth[node] for node in self.states[state >> 8]}
         while len(ends) > 1:
             end = max(ends)
-            ends = ends - {end} | {end - self.length[last[end]]}
+            ends = ends - {end} | {end - len(self.bytes_of[last[end]])}
         return ends.pop()
 
     def encode(self, piece: bytes) -> list[int]:
@@ -197,39 +224,93 @@ class Transducer:
                     last.append(single)
         return out + self._path(last, len(last) - 1)
 
+    def _flat_arc(self, key: int) -> int:
+        state, single, longer = self.arcs.get(key) or self._arc(key & ~255, key & 255)
+        place = len(self.ends)
+        self.ends.extend([*[token for _, token, _ in longer], single])
+        return state >> 8 << 32 | place
 
-class _Pieces(dict):
-    """Ids of the pieces met lately, as 32-bit integers in bytes, so that those of a text are
-    joined at once. When full, it keeps the pieces that come up again."""
-
-    def __init__(self, transducer: Transducer):
-        super().__init__()
-        self.transducer, self.before = transducer, {}
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.before.get(piece) or array("i", self.transducer.encode(piece.encode())).tobytes()
-        if len(piece) <= PIECE_LENGTH:
-            self[piece] = ids
-        return ids
+    def _fits(self, key: int) -> int:
+        return self._may_follow((key >> 32) - 1, key & 0xFFFFFFFF)
 
-    def make_room(self) -> None:
-        if len(self) > PIECE_LIMIT // 2:
-            self.before = dict(self)
-            self.clear()
+    def _encode_block(self, pieces: list[bytes]) -> list[bytes]:
+        """``encode`` for many short pieces, longest first, all of them moving on by a byte at a time."""
+        if len(self.known_arcs.keys) > ARC_LIMIT or len(self.known_pairs.keys) > PAIR_LIMIT:
+            self._start()
+        sizes = np.array([len(piece) for piece in pieces])
+        data = np.array(pieces, f"S{sizes[0]}").view(np.uint8).reshape(len(pieces), -1).T.astype(np.int64)
+        last = np.full((sizes[0] + 1, len(pieces)), -1, np.int64)
+        state = np.zeros(len(pieces), np.int64)
+        for at in range(sizes[0]):
+            open_ = np.arange(np.searchsorted(-sizes, -at))
+            arcs = self.known_arcs.find(state[open_] << 8 | data[at, open_], self._flat_arc)
+            state[open_], place = arcs >> 32, arcs & 0xFFFFFFFF
+            ends = np.array(self.ends)
+            while len(open_):
+                token = ends[place]
+                length = self.length[token]
+                fits, longer = length == 1, length > 1
+                before = last[at + 1 - length[longer], open_[longer]]
+                fits[longer] = self.known_pairs.find(before + 1 << 32 | token[longer], self._fits) > 0
+                last[at + 1, open_[fits]] = token[fits]
+                open_, place = open_[~fits], place[~fits] + 1
+        # Follow the tokens back from the end of each piece.
+        found, end, rows = [], sizes, np.arange(len(pieces))
+        while end.any():
+            found.append(np.where(end > 0, last[end, rows], -1))
+            end = np.where(end > 0, end - self.length[found[-1]], 0)
+        ids = np.array(found[::-1], np.int32).T
+        width, raw = 4 * ids.shape[1], ids.tobytes()
+        unused = 4 * (ids < 0).sum(axis=1)
+        return [raw[i * width + skip:(i + 1) * width] for i, skip in enumerate(unused.tolist())]
+
+    def encode_all(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece as 32-bit integers in bytes."""
+        out = {piece: array("i", self.encode(piece)).tobytes()
+               for piece in pieces if piece in self.ranks or len(piece) > PIECE_LENGTH}
+        rest = sorted([piece for piece in pieces if piece and piece not in out], key=len, reverse=True)
+        for i in range(0, len(rest), BLOCK_PIECES):
+            block = rest[i:i + BLOCK_PIECES]
+            out.update(zip(block, self._encode_block(block), strict=True))
+        return [out[piece] for piece in pieces]
+
+
+def split_borders() -> np.ndarray:
+    """For each pair of neighbouring byte classes, whether ``SPLIT`` may keep the two in one piece.
+
+    A run of letters, of digits or of other marks ends where another kind follows, and any of
+    them ends before white space. An apostrophe may belong to the letters behind it. Bytes beyond
+    ASCII may be anything, so texts are never cut beside them.
+    """
+    kinds = np.full(CLASSES, "?")
+    kinds[:128] = ["L" if chr(b).isalpha() else "N" if chr(b).isdigit() else "S" if b == 32 or 9 <= b <= 13
+                   else "?" if 28 <= b <= 31 else "P" for b in range(128)]
+    left, right = kinds[:, None], kinds[None, :]
+    apart = (left != right) & (left != "S") & (left != "?") & (right != "?")
+    apart[ord("'"), right[0] == "L"] = False
+    return ~apart
 
 
 class Encoder:
-    """Splits texts by a pattern and encodes the pieces."""
+    """Splits texts by a pattern and encodes the pieces. Under ``SPLIT``, words met lately are looked up."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         import regex
 
-        self.split = regex.compile(pattern)
-        self.pieces = _Pieces(Transducer(ranks))
+        self.transducer, self.split = Transducer(ranks), regex.compile(pattern)
+        borders = split_borders() if pattern == SPLIT else np.ones((CLASSES, CLASSES), bool)
+        self.store = ChunkStore(borders, self._encode, limit=WORD_BYTES)
+
+    def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        split = [self.split.findall(chunk) for chunk in chunks]
+        pieces = list(set().union(*split))
+        ids = dict(zip(pieces, self.transducer.encode_all([piece.encode() for piece in pieces]), strict=True))
+        parts = [b"".join([ids[piece] for piece in own]) for own in split]
+        return np.frombuffer(b"".join(parts), np.int32), np.array([len(part) // 4 for part in parts], np.int64)
 
-    def encode(self, text: str) -> np.ndarray:
-        self.pieces.make_room()
-        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split.findall(text))), np.int32)
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many texts, given as UTF-8 bytes and each text's bounds in them; and its bounds in the ids."""
+        return self.store.tokens(data, bounds)
 
 
 @lru_cache(maxsize=1)
@@ -259,11 +340,12 @@ class TextStream:
     """Turns ids into text as they come. ``feed`` returns the characters completed so far;
     bytes that are no UTF-8 become U+FFFD."""
 
-    def __init__(self, bytes_of: dict[int, bytes]):
-        self.bytes_of, self.rest = bytes_of, b""
+    def __init__(self, tokens: np.ndarray):
+        self.tokens, self.rest = tokens, b""
 
-    def feed(self, ids: list[int]) -> str:
-        data = self.rest + b"".join(map(self.bytes_of.__getitem__, ids))
+    def feed(self, ids: np.ndarray | list[int]) -> str:
+        # As unsigned numbers, negative ids are out of range too.
+        data = self.rest + b"".join(self.tokens[np.asarray(ids).astype(np.uint32)].tolist())
         whole = len(data) - open_bytes(data)
         self.rest = data[whole:]
         return data[:whole].decode(errors="replace")
@@ -279,9 +361,17 @@ def encoder(ranks: bytes, pattern: str) -> Encoder:
     return Encoder(read_ranks(ranks), pattern)
 
 
+def token_table(ranks: dict[bytes, int]) -> np.ndarray:
+    """The bytes of each token at its id; None where there is no token."""
+    table = np.full(max(ranks.values()) + 1, None, object)
+    for token, i in ranks.items():
+        table[i] = token
+    return table
+
+
 @lru_cache(maxsize=1)
-def vocabulary(ranks: bytes) -> dict[int, bytes]:
-    return {i: token for token, i in read_ranks(ranks).items()}
+def vocabulary(ranks: bytes) -> np.ndarray:
+    return token_table(read_ranks(ranks))
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT) -> DataFrame:
@@ -296,10 +386,8 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT) -> Dat
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, bounds in text_slices(batch):
-                own, raw = encoder(ranks, pattern), data.tobytes()
-                ids = [own.encode(raw[a:b].decode()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+                ids, ends = encoder(ranks, pattern).encode(data, bounds)
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*rows.columns, tokens], names=schema.names)
 
     return docs.mapInArrow(encode, schema)
@@ -317,7 +405,7 @@ def decode_documents(docs: DataFrame, ranks: bytes, column: str = "tokens", into
             for ids in batch.column(column):
                 stream, known = TextStream(vocabulary(ranks)), ids.is_valid
                 values = ids.values.to_numpy(zero_copy_only=False) if known else ()
-                parts = [stream.feed(values[i:i + DECODE_BLOCK].tolist()) for i in range(0, len(values), DECODE_BLOCK)]
+                parts = [stream.feed(values[i:i + DECODE_BLOCK]) for i in range(0, len(values), DECODE_BLOCK)]
                 texts.append("".join([*parts, stream.close()]) if known else None)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
