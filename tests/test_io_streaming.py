@@ -119,3 +119,17 @@ def test_scoring_stream_restart_scores_each_id_once(spark):
     assert final.count() == df.select("app_id").distinct().count()
     batch = scorer(df.dropDuplicates(["app_id"]))
     assert_same_rows(rows_of(final), rows_of(batch), final.columns)
+
+
+def test_texts_survive_delimited_files(spark, tmp_path):
+    texts = [None, "", " ", "a,b\tc", 'say "so"', '"', 'ends with \\', '\\"', "two\nlines", "\r", "a\r\nb", "#", "NULL", "é語"]
+    rows = [(i, text, i / 3 if i % 2 else None) for i, text in enumerate(texts)]
+    schema = "id int, text string, x double"
+    df = spark.createDataFrame(rows, schema)
+    files.export_delimited(df, f"{tmp_path}/tabs")
+    assert sorted(map(tuple, files.read_export(spark, f"{tmp_path}/tabs", schema).collect())) == rows
+    files.export_delimited(df, f"{tmp_path}/commas", ",", header=True)
+    back, failures = files.read_delimited(spark, {"all": f"{tmp_path}/commas"}, df.schema)
+    plain = [(i, text and text.replace("\r\n", "\n"), x) for i, text, x in rows]
+    assert sorted((i, text and text.replace("\r\n", "\n"), x) for i, text, x in back.collect()) == plain
+    assert {r["failed"] or 0 for r in failures.collect()} == {0}

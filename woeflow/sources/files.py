@@ -6,20 +6,34 @@ but the partitions or folders they are asked to (over)write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Quotes inside quoted fields are doubled. A NULL is an empty field, an empty text is "".
+_TEXT_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Stands for an empty field while reading, so that it is told from an empty text.
+_NO_FIELD = "\x00"
+
+
+def _text_reader(spark: SparkSession, sep: str, header: bool, line_breaks: bool) -> DataFrameReader:
+    return (spark.read.options(**_TEXT_FORMAT).option("sep", sep).option("header", str(header).lower())
+            .option("nullValue", _NO_FIELD).option("multiLine", str(line_breaks).lower()))
+
+
 def read_delimited(spark: SparkSession, paths: dict[str, str], schema: T.StructType,
-                   tag_column: str | None = None, sep: str = ",", header: bool = True
-                   ) -> tuple[DataFrame, DataFrame]:
+                   tag_column: str | None = None, sep: str = ",", header: bool = True,
+                   line_breaks: bool = True) -> tuple[DataFrame, DataFrame]:
     """Read headed delimited files with a declared schema.
 
     Fields are read as text under the declared names and converted to the
     declared types with ``try_cast``, so a field that does not parse becomes
     NULL instead of failing the job or nulling its whole row; an empty field
-    is NULL. ``paths`` maps a tag (such as the sample set a file holds) to a
+    is NULL and ``""`` an empty text. Quoted fields may hold line breaks; a
+    file is then read by one task, so pass ``line_breaks=False`` for huge
+    files without any, which Spark can split. Windows line breaks inside a
+    text may be read as plain ones. ``paths`` maps a tag (such as the sample set a file holds) to a
     path; with ``tag_column`` the tag is checked against that column.
 
     Returns ``(rows, failures)``: the typed rows, and one row per
@@ -28,10 +42,7 @@ def read_delimited(spark: SparkSession, paths: dict[str, str], schema: T.StructT
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     frames = []
     for tag, path in paths.items():
-        raw = (spark.read.option("header", str(header).lower()).option("sep", sep)
-               .option("mode", "PERMISSIVE").option("nullValue", "")
-               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-               .schema(text_schema).csv(path))
+        raw = _text_reader(spark, sep, header, line_breaks).schema(text_schema).csv(path)
         frames.append(raw.withColumn("_tag", F.lit(tag)))
     raw = frames[0]
     for f in frames[1:]:
@@ -68,16 +79,18 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
      .mode("overwrite").partitionBy(partition_column).parquet(path))
 
 
-def export_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Export as delimited text without header, NULL as an empty field."""
-    (df.write.mode("overwrite").option("sep", sep).option("header", "false")
-     .option("nullValue", "").option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false").csv(path))
+def export_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False) -> None:
+    """Export as delimited text, NULL as an empty field and an empty text as
+    ``""``. Texts with quotes, separators or line breaks are quoted. Tasks
+    write files of their own, so a large export can be read in parallel."""
+    (df.write.mode("overwrite").options(**_TEXT_FORMAT).option("sep", sep)
+     .option("header", str(header).lower()).option("nullValue", "")
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
 
 
 def read_export(spark: SparkSession, path: str, schema: str, sep: str = "\t") -> DataFrame:
-    return (spark.read.option("sep", sep).option("header", "false").option("nullValue", "")
-            .schema(schema).csv(path))
+    """Read an export back, every text as it was."""
+    return _text_reader(spark, sep, header=False, line_breaks=True).option("lineSep", "\n").schema(schema).csv(path)
 
 
 def stage_sets(df: DataFrame, set_column: str, root: str) -> None:
