@@ -35,12 +35,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Arcs and neighbouring tokens that a worker remembers; beyond it they are found anew.
 ARC_LIMIT = 300_000
 PAIR_LIMIT = 500_000
-#: Memory for the words that a worker remembers.
-WORD_BYTES = 192 << 20
 #: Pieces of more bytes are encoded one by one, the others many at once.
 PIECE_LENGTH = 64
 #: Pieces encoded at once.
-BLOCK_PIECES = 1 << 16
+BLOCK_PIECES = 1 << 14
 #: Bytes of a piece after which certain tokens are emitted.
 EMIT_EVERY = 4096
 #: Ids decoded at once.
@@ -299,7 +297,7 @@ class Encoder:
 
         self.transducer, self.split = Transducer(ranks), regex.compile(pattern)
         borders = split_borders() if pattern == SPLIT else np.ones((CLASSES, CLASSES), bool)
-        self.store = ChunkStore(borders, self._encode, limit=WORD_BYTES)
+        self.store = ChunkStore(borders, self._encode)
 
     def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         split = [self.split.findall(chunk) for chunk in chunks]
