@@ -55,6 +55,12 @@ def test_near_duplicate_groups_equal_all_pairs(spark, n, similarity):
     assert ngram_jaccard.near_duplicates(docs.limit(0), n, similarity).count() == 0
 
 
+def test_short_texts_that_fill_a_slice(spark):
+    docs = spark.range(0, 5000, 1, 1).selectExpr("id as doc_id", "concat('a b c d e', id div 2) as text")
+    got = {tuple(r) for r in ngram_jaccard.near_duplicates(docs, 4, 85).collect()}
+    assert got == {(i, 2, i - i % 2) for i in range(5000)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(0, 60) if i != 30], "a long, b long")
     got = {r["node"]: r["root"] for r in connected_components(edges).collect()}
