@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from woeflow.functions.columns import parse_number
+from woeflow.operators import assemble
 from woeflow.operators.binning import auto_bin_many
 from woeflow.operators.model import WeightedDesign, pearson_matrix, select_forward_aic, select_stepwise_pvalue
 from woeflow.plans import assembly_jobs, stream_jobs
-from woeflow.sources.tables import TABLES, read_table
+from woeflow.sources.tables import TABLES, Workspace, read_table
 
 KEY = ["input_key", "recall_date"]
 
@@ -42,6 +43,13 @@ def test_feature_table_has_every_mapped_feature(spark):
     np.testing.assert_array_equal(own.to_numpy(float), wide.sort_index().to_numpy(float))
 
 
+def test_partitions_of_wide_rows_grow_in_number(spark, monkeypatch):
+    ws = Workspace(spark, sf_dir("sf0.01"))
+    monkeypatch.setattr(assemble, "ROWS_AT_ONCE", 1000, raising=False)
+    wide = assembly_jobs.long_feature_table(ws)
+    assert wide.rdd.getNumPartitions() == -(-ws.factor_values.count() // 1000) > 20
+
+
 @pytest.mark.parametrize(("job", "table"), [(stream_jobs.feature_arrival_stream_job, "factor_values"),
                                             (stream_jobs.score_application_stream_job, "applications")])
 def test_streams_read_tables_of_many_files(spark, job, table):

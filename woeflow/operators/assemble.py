@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from woeflow.functions.columns import parse_number
 
 SAMPLE_KEY = ["input_key", "recall_date"]
+#: Long feature rows of one partition while they are pivoted into wide ones.
+ROWS_AT_ONCE = 250_000
 LONG_COLUMNS = ["input_key", "feature", "value", "recall_date", "source", "type"]
 
 
@@ -68,11 +70,14 @@ def pivot_first(long_rows: DataFrame, features: list[str]) -> DataFrame:
 def first_cells(long_rows: DataFrame, names: DataFrame, version: str = "V2") -> DataFrame:
     """One row per sample and mapped feature, under the feature's outside name:
     the value loaded first (ties: smallest value text, NULL last) as a number,
-    and the feature's group."""
+    and the feature's group. All cells of a sample lie in one partition, so that
+    ``pivot_cells`` makes each wide row once; the partitions grow in number, not in size."""
+    parts = max(long_rows.sparkSession.sparkContext.defaultParallelism, -(-long_rows.count() // ROWS_AT_ONCE))
     mapping = names.where(F.col("version") == F.lit(version)).select(
         F.col("internal_name").alias("_internal"), F.col("outside_name").alias("_outside")).distinct()
     order = F.struct("load_ts", F.col("value").isNull().alias("_null"), "value")
     return (long_rows.join(mapping, F.col("feature") == F.col("_internal"))
+            .select(*SAMPLE_KEY, "_outside", "value", "load_ts", "type").repartition(parts, *SAMPLE_KEY)
             .groupBy(*SAMPLE_KEY, F.col("_outside").alias("feature"))
             .agg(parse_number(F.min_by("value", order)).alias("value"), F.min("type").alias("type")))
 
