@@ -196,6 +196,24 @@ def test_logit_matches_numpy_both_paths(spark, local_rows):
     assert res.aic == pytest.approx(aic, rel=1e-9)
 
 
+def test_selection_on_a_distributed_table_takes_few_passes(spark, monkeypatch):
+    names = ["amount", "age", "income", "inquiries_3m"]
+    pdf = train_pdf(spark, "sf0.01", names).dropna()
+    pdf[names] = (pdf[names] - pdf[names].mean()) / pdf[names].std()
+    passes, sums = [], M.WeightedDesign.logit_sums
+    monkeypatch.setattr(M.WeightedDesign, "logit_sums", lambda self, *a: passes.append(self.local) or sums(self, *a))
+    found = []
+    for local_rows in (0, 10**9):
+        design = M.WeightedDesign(spark.createDataFrame(pdf), names, "target", local_rows=local_rows)
+        found.append(M.select_forward_aic(design, names))
+        assert not design.has_infinite(names)
+        design.release()
+    (log, terms), (local_log, local_terms) = found
+    assert terms == local_terms and [r[:3] for r in log] == [r[:3] for r in local_log]
+    assert [r[3] for r in log] == pytest.approx([r[3] for r in local_log], rel=1e-9)
+    assert passes.count(False) < 40
+
+
 def test_vif_matches_least_squares(spark):
     pdf = train_pdf(spark, "sf0.01", ["amount", "age", "income"]).dropna()
     design = M.WeightedDesign(spark.createDataFrame(pdf), ["amount", "age", "income"], "target")

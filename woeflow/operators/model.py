@@ -13,16 +13,18 @@ k x k system on the driver (k = number of terms):
 Rows are first grouped into distinct (features, target) combinations with a
 weight, which collapses WOE matrices (few distinct values per column) to a
 small table. When that table is proven small (``LOCAL_ROWS``), the Newton
-passes run on its arrays in the driver; otherwise each pass is a Spark
-aggregate over the cached weighted table.
+passes run on its arrays in the driver; otherwise the weighted table is cached as
+blocks of a matrix, and each pass adds up the sums of all blocks.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,14 @@ def chi2_1_sf(stat: float) -> float:
     return math.erfc(math.sqrt(max(stat, 0.0) / 2.0))
 
 
+def _matrix_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of numeric rows as one row-major matrix in a binary value."""
+    for batch in batches:
+        if batch.num_rows:
+            rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()], pa.binary())], names=["block"])
+
+
 class WeightedDesign:
     """Complete rows of ``columns`` and ``target`` grouped into weighted
     distinct combinations."""
@@ -69,95 +79,73 @@ class WeightedDesign:
             self.w = pdf["_w"].to_numpy(dtype=float)
             self.df = None
         else:
-            self.df = grouped.persist()
-        self.n = self._total_weight()
+            self.df = grouped.mapInArrow(_matrix_blocks, "block binary").persist()
+        self.n = float(self._total(lambda X, y, w: np.array([w.sum()]))[0])
 
-    def _total_weight(self) -> float:
+    def _total(self, statistics: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Sum over all rows of the flat array that ``statistics`` makes of
+        some rows' columns, target and weights."""
         if self.local:
-            return float(self.w.sum())
-        return float(self.df.agg(F.sum("_w")).collect()[0][0] or 0.0)
+            return statistics(self.X, self.y, self.w)
+        k = len(self.columns)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                for block in batch.column(0):
+                    rows = np.frombuffer(block.as_buffer(), float).reshape(-1, k + 2)
+                    own = statistics(rows[:, :k], rows[:, k], rows[:, k + 1])
+                    total = own if total is None else total + own
+            if total is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
+
+        parts = self.df.mapInArrow(add_up, "total binary").collect()
+        return np.sum([np.frombuffer(r["total"], float) for r in parts], axis=0)
 
     def release(self):
         if self.df is not None:
             self.df.unpersist()
 
     def has_infinite(self, columns: list[str]) -> list[str]:
-        if self.local:
-            idx = [self.columns.index(c) for c in columns]
-            return [c for c, i in zip(columns, idx) if np.isinf(self.X[:, i]).any()]
-        row = self.df.agg(*[F.max(F.abs(c)).alias(c) for c in columns]).collect()[0]
-        return [c for c in columns if row[c] == float("inf")]
+        found = self._total(lambda X, y, w: np.isinf(X).sum(axis=0).astype(float))
+        return [c for c in columns if found[self.columns.index(c)]]
 
     # -- logistic sufficient statistics ------------------------------------
     def logit_sums(self, models: list[list[str]], betas: list[np.ndarray]):
         """(log-likelihood, gradient, Hessian) of each model at its betas."""
-        if self.local:
+        places = [[self.columns.index(t) for t in terms] for terms in models]
+
+        def sums(X: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
             out = []
-            for terms, beta in zip(models, betas):
-                X = np.column_stack([np.ones(len(self.y))] + [
-                    self.X[:, self.columns.index(t)] for t in terms])
+            for own, beta in zip(places, betas):
+                x = np.column_stack([np.ones(len(y)), X[:, own]])
                 with np.errstate(over="ignore", invalid="ignore"):
-                    eta = X @ beta
+                    eta = x @ beta
                     p = 1.0 / (1.0 + np.exp(-eta))
-                    ll = float(np.sum(self.w * (self.y * eta - (np.logaddexp(0.0, eta)))))
-                    g = X.T @ (self.w * (self.y - p))
-                    H = (X * (self.w * p * (1 - p))[:, None]).T @ X
-                out.append((ll, g, H))
-            return out
-        y, w = F.col(self.target), F.col("_w")
-        proj, aggs, shapes = [y.alias("_y"), w.alias("_w")], [], []
-        for m, (terms, beta) in enumerate(zip(models, betas)):
-            eta = F.lit(float(beta[0]))
-            for j, t in enumerate(terms):
-                eta = eta + F.lit(float(beta[j + 1])) * F.col(t)
-            proj += [eta.alias(f"_eta{m}")]
-        proj += [F.col(c) for c in self.columns]
-        base = self.df.select(*proj)
-        for m, terms in enumerate(models):
-            eta = F.col(f"_eta{m}")
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-            soft = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
-            xs = [F.lit(1.0)] + [F.col(t) for t in terms]
-            aggs.append(F.sum(F.col("_w") * (F.col("_y") * eta - soft)))
-            aggs += [F.sum(F.col("_w") * (F.col("_y") - p) * x) for x in xs]
-            k = len(xs)
-            aggs += [F.sum(F.col("_w") * p * (F.lit(1.0) - p) * xs[i] * xs[j])
-                     for i in range(k) for j in range(i, k)]
-            shapes.append(k)
-        row = list(base.agg(*aggs).collect()[0])
-        out, pos = [], 0
-        for k in shapes:
-            ll = row[pos]
-            g = np.array(row[pos + 1: pos + 1 + k], dtype=float)
-            pos += 1 + k
-            H = np.zeros((k, k))
-            for i in range(k):
-                for j in range(i, k):
-                    H[i, j] = H[j, i] = row[pos]
-                    pos += 1
-            out.append((ll, g, H))
+                    ll = np.sum(w * (y * eta - (np.logaddexp(0.0, eta))))
+                    out += [[ll], x.T @ (w * (y - p)), ((x * (w * p * (1 - p))[:, None]).T @ x).ravel()]
+            return np.concatenate(out)
+
+        flat, out = self._total(sums), []
+        for own in places:
+            k = len(own) + 1
+            out.append((float(flat[0]), flat[1:1 + k], flat[1 + k:1 + k + k * k].reshape(k, k)))
+            flat = flat[1 + k + k * k:]
         return out
 
     # -- Gram matrix ---------------------------------------------------------
     def gram(self, columns: list[str], intercept: bool) -> np.ndarray:
         """Weighted X'X of ``columns`` (with a leading ones column if asked)."""
-        if self.local:
-            X = np.column_stack(([np.ones(len(self.w))] if intercept else [])
-                                + [self.X[:, self.columns.index(c)] for c in columns])
+        own, k = [self.columns.index(c) for c in columns], len(columns) + intercept
+
+        def products(X: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+            x = np.column_stack([np.ones((len(w), int(intercept))), X[:, own]])
             # An infinite WOE makes some entries NaN; the VIF and OLS steps
             # report those regressions as undefined.
             with np.errstate(invalid="ignore"):
-                return (X * self.w[:, None]).T @ X
-        xs = ([F.lit(1.0)] if intercept else []) + [F.col(c) for c in columns]
-        k = len(xs)
-        row = self.df.agg(*[F.sum(F.col("_w") * xs[i] * xs[j])
-                            for i in range(k) for j in range(i, k)]).collect()[0]
-        G, pos = np.zeros((k, k)), 0
-        for i in range(k):
-            for j in range(i, k):
-                G[i, j] = G[j, i] = row[pos]
-                pos += 1
-        return G
+                return ((x * w[:, None]).T @ x).ravel()
+
+        return self._total(products).reshape(k, k)
 
 
 @dataclass
@@ -258,8 +246,8 @@ def select_forward_aic(design: WeightedDesign, candidates: list[str], initial: l
     ``max_n_feature`` terms. Returns ``(log rows, final terms)``.
     """
     current = list(initial or [])
-    base = fit_logit(design, current)
-    current_aic = base.aic if base.ok else float("inf")
+    last = fit_logit(design, current)
+    current_aic = last.aic if last.ok else float("inf")
     log = []
     for step, cand in enumerate(candidates, start=1):
         if len(current) >= max_n_feature:
@@ -267,15 +255,17 @@ def select_forward_aic(design: WeightedDesign, candidates: list[str], initial: l
         if cand in current:
             log.append((step, cand, False, current_aic, sorted(current)))
             continue
-        trial = fit_logit(design, current + [cand])
+        # The terms chosen so far start where they were last fitted, which saves passes.
+        start = np.append(last.params, 0.0) if last.ok and last.converged else None
+        trial = fit_logit(design, current + [cand], starts=[start])
         accepted = False
         if trial.ok and trial.converged and trial.aic < current_aic:
-            accepted = True
+            accepted, last = True, trial
             pv = trial.pvalues
             keep = [t for t in current + [cand] if not (pv.get(t, 0.0) > tol)]
             if keep != current + [cand]:
-                refit = fit_logit(design, keep)
-                current_aic = refit.aic if refit.ok else trial.aic
+                last = fit_logit(design, keep)
+                current_aic = last.aic if last.ok else trial.aic
             else:
                 current_aic = trial.aic
             current = keep
