@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.conftest import sf_dir
-from woeflow.llm import decontaminate, html_text, language_id, lm_scoring, ngram_jaccard, quality, topk_search
+from woeflow.llm import decontaminate, html_text, language_id, lm_scoring, ngram_jaccard, packing, quality, topk_search
 from woeflow.llm.components import connected_components
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,6 +62,17 @@ def test_short_texts_that_fill_a_slice(spark):
     assert got == {(i, 2, i - i % 2) for i in range(5000)}
 
 
+def test_shuffled_ngrams_take_little_room(spark):
+    rng = np.random.default_rng(8)
+    texts = [(i, " ".join(map(str, rng.integers(0, 10**6, 120)))) for i in range(2000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    rows = ngram_jaccard._grams_by_range(docs, 4, 8).drop("part").collect()
+    packed = sum(len(pa.compress(b"".join(r), "lz4_raw")) for r in rows)
+    assert packed < 8 * 2000 * 117
+    numbers = rng.integers(0, 1 << 32, 1000, dtype=np.uint32)
+    assert (packing.unpack_numbers(packing.pack_numbers(numbers)) == numbers).all()
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(0, 60) if i != 30], "a long, b long")
     got = {r["node"]: r["root"] for r in connected_components(edges).collect()}
