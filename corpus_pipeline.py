@@ -22,19 +22,27 @@ from woeflow.sources.tables import read_table
 LEAST_QUALITY = 0.1
 
 
+def _text_and_rest(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns in one, so that judging a text replaces none of them."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_rest"))
+
+
+def _whole_rows(judged: DataFrame, columns: list[str]) -> DataFrame:
+    return judged.select(*[F.col("text") if c == "text" else F.col("_rest")[c].alias(c) for c in columns])
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no known language, also those without a text or without a letter."""
     model = language_id.fit(docs.select("text", "lang"))
-    judged = language_id.identify(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), model)
-    return judged.where("fits").select("_row.*")
+    return _whole_rows(language_id.identify(_text_and_rest(docs), model).where("fits"), docs.columns)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose nearest labelled texts are of low quality. A null text is judged as
     an empty one."""
     model = quality.fit(docs.select("doc_id", "text"), read_table(spark, folder, "labels"))
-    judged = quality.score_quality(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), model)
-    return judged.where(F.col("score") >= LEAST_QUALITY).select("_row.*")
+    judged = quality.score_quality(_text_and_rest(docs), model)
+    return _whole_rows(judged.where(F.col("score") >= LEAST_QUALITY), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
