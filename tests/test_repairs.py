@@ -100,3 +100,13 @@ def test_approximate_sample_count_is_close(spark):
         exact = assembly_jobs.count_samples_job(spark, sf_dir(scale)).first()[0]
         near = assembly_jobs.approx_count_samples_job(spark, sf_dir(scale)).first()[0]
         assert abs(near - exact) <= 0.02 * exact
+
+
+def test_profiles_are_not_broadcast(spark, tmp_path):
+    samples = spark.createDataFrame([("k1", "i1", "2017-01-01", 1), ("k2", None, "2017-01-02", 0), ("k3", "i3", "2017-01-03", 0)],
+                                    "input_key string, imei string, recall_date string, label int")
+    # A stored table has a known size, here a small one.
+    spark.createDataFrame([("i1", "x"), ("i2", "y")], "imei string, a_cell string").write.parquet(f"{tmp_path}/profiles")
+    found = assemble.lookup_profiles(samples, spark.read.parquet(f"{tmp_path}/profiles"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["input_key"]: r["cell"] for r in found.collect()} == {"k1": "x", "k2": None, "k3": None}

@@ -112,13 +112,16 @@ def lookup_profiles(samples: DataFrame, profiles: DataFrame, prefix: str = "a_",
                     keep: list[str] | None = None) -> DataFrame:
     """Attach each sample's profile cells by exact device id (left join:
     samples without a profile keep NULL cells) and strip the column-family
-    prefix from the profile column names."""
+    prefix from the profile column names.
+
+    Packed profiles compress so well that a small file can hold more than a task
+    can keep. Both sides are therefore sorted by device id, whatever the file's size."""
     keep = keep or ["input_key", "imei", "recall_date", "label"]
     cells = [c for c in profiles.columns if c != "imei"]
     renamed = profiles.select(F.col("imei").alias("_imei"),
                               *[F.col(c).alias(c[len(prefix):] if c.startswith(prefix) else c)
                                 for c in cells])
-    joined = samples.join(renamed, F.col("imei") == F.col("_imei"), "left")
+    joined = samples.join(renamed.hint("merge"), F.col("imei") == F.col("_imei"), "left")
     return joined.select(*keep, *[c[len(prefix):] if c.startswith(prefix) else c for c in cells])
 
 
