@@ -51,7 +51,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     null and empty texts."""
     groups = ngram_jaccard.near_duplicates(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+    # Both steps below need the rows of an id together, so texts are shuffled once for both.
+    kept = docs.join(first.hint("merge"), "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
     return (kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
             .unionByName(docs.where("doc_id is null")))
 

@@ -212,3 +212,16 @@ def test_page_text(spark):
 ])
 def test_skipped_elements_end_where_they_should(source, texts):
     assert [t for t in html_text.Page(source).text if t] == texts
+
+
+def test_texts_of_families_are_read_without_a_shuffle(spark):
+    # Made-up texts: the first two are alike but for their last word.
+    common = " ".join(f"w{k}" for k in range(40))
+    docs = spark.createDataFrame([(1, f"{common} a"), (2, f"{common} b"), (3, "another text of six words")], "doc_id long, text string")
+    listed = ngram_jaccard._list_sets(docs, 5).cache()
+    ids = {r["doc_id"]: r["set_id"] for r in listed.collect()}
+    families = spark.createDataFrame([(ids[1], min(ids[1], ids[2])), (ids[2], min(ids[1], ids[2]))], "node long, root long")
+    links = ngram_jaccard._links(docs, listed, families, 5, 80, 4)
+    assert "LeftSemi" not in links._jdf.queryExecution().executedPlan().toString()
+    assert [{r["a"], r["b"]} for r in links.collect()] == [{ids[1], ids[2]}]
+    listed.unpersist()
