@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from woeflow.llm import decontaminate, html_text, language_id, lm_scoring, ngram_jaccard, packing, quality, topk_search
 from woeflow.llm.components import connected_components
+from woeflow.session import checkpoint_root
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -158,6 +161,49 @@ def test_scores_do_not_depend_on_the_size_of_the_filter(spark):
     assert tight == pytest.approx(roomy, rel=0.02)
 
 
+def test_scores_agree_with_counted_words_and_pairs(spark):
+    docs = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
+    texts = {r["doc_id"]: [*SPACED.findall(fold(r["text"])), None] for r in docs.collect()}
+    words, pairs = Counter(), Counter()
+    for doc_id, tokens in texts.items():
+        if doc_id % 5:
+            words.update(tokens)
+            pairs.update(zip([None, *tokens], tokens))
+    mass = sum(words.values()) + len(words) + 1
+
+    def bounds(count):
+        level = np.searchsorted(lm_scoring.LEVELS, count, side="right")
+        return lm_scoring.LOW[level], lm_scoring.HIGH[level]
+
+    def chance(before, word):
+        pair = bounds(pairs[before, word])[0]
+        share = pair / max(bounds(words[before])[1], pair, 1)
+        return math.log10(0.3 * share + 0.7 * (bounds(words[word])[0] + 1) / mass)
+
+    expected = {d: sum(chance(*p) for p in zip([None, *tokens], tokens)) for d, tokens in texts.items()}
+    # With few broadcast words, most pairs hold one or two that are looked up.
+    for head_words in (100, 500_000):
+        model = lm_scoring.fit(docs.where("doc_id % 5 > 0"), head_words=head_words)
+        found = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, model).collect()}
+        # The filter now and then takes an unseen pair for a seen one.
+        assert found == pytest.approx(expected, rel=5e-3)
+
+
+def test_scoring_takes_no_more_disk_when_the_filter_is_small(spark):
+    def files():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        folders = [*(str(f) for f in blocks), checkpoint_root(spark).removeprefix("file:")]
+        return {p: p.stat().st_size for f in folders for p in Path(f).rglob("*") if p.is_file()}
+
+    docs = spark.read.parquet(f"{sf_dir('sf0.1')}/documents.parquet").select("doc_id", "text")
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    before = files()
+    model = lm_scoring.fit(docs, filter_bits=1 << 20)
+    lm_scoring.score_texts(docs, model).write.format("noop").mode("overwrite").save()
+    written = sum(size for path, size in files().items() if path not in before)
+    assert 0 < written < 2 * n_bytes
+
+
 def test_filter_counts_are_bounds():
     rng = np.random.default_rng(1)
     keys, counts = rng.integers(0, 1 << 63, 20_000, dtype=np.uint64), rng.geometric(0.2, 20_000)
