@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from woeflow.llm.chunks import CLASSES, ChunkStore
 from woeflow.llm.sentencepiece_codec import (build_tokenizer, decode_documents, encode_documents, parse_model,
                                              read_file, tokenizer_path)
 from woeflow.llm.token_counts import PairMerger, count_tokens
@@ -113,3 +115,29 @@ def test_token_files_refuse_other_tokenizers():
 def test_folders_become_addresses():
     assert as_uri("s3a://bucket/a") == "s3://bucket/a" and as_uri("hdfs://h/a") == "hdfs://h/a"
     assert as_uri("file:/a/b") == as_uri("/a/b") == "file:///a/b"
+
+
+def test_known_chunks_take_little_memory():
+    n, most = 100_000, []
+    joined = np.ones((CLASSES, CLASSES), bool)
+    joined[:, ord(" ")] = False  # a chunk is a word with the space before it
+
+    def encode(chunks):
+        most.append(len(chunks))
+        return np.array([int(c) for c in chunks], np.int32), np.ones(len(chunks), np.int64)
+
+    def read(numbers):
+        data = np.frombuffer("".join(f" {i}" for i in numbers).encode(), np.uint8)
+        return store.tokens(data, np.array([0, len(data)]))[0].tolist()
+
+    store = ChunkStore(joined, encode)
+    assert read([0]) == [0]  # tables that all stores share are made now
+    tracemalloc.start()
+    assert read(range(n)) == list(range(n))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert sum(most) == n and max(most) < n / 4
+    again = [*range(n + 9, 0, -7), 5, 5]
+    assert read(again) == again
+    assert sum(most) == n + len([i for i in again if i >= n])
+    assert held < 100 * n
